@@ -33,31 +33,26 @@ def unit_measurements(numeric: DataFrame, pattern: str = FEATURE_PATTERN) -> tup
     """One row per unit: each measurement averaged over its rows (NaN and NULL as 0)."""
     types = {f.name: f.dataType for f in numeric.schema.fields}
     cols = [c.name for c in feature_columns(numeric.schema, pattern) if isinstance(types[c.name], (DoubleType, FloatType))]
-    aggs = [
-        f"avg(CASE WHEN isnan({quote(c)}) OR {quote(c)} IS NULL THEN 0.0 ELSE {quote(c)} END) AS m{i}"
-        for i, c in enumerate(cols)
-    ]
+    names = [f"m{i}" for i in range(len(cols))] + ["m_present"]
+    clean = [f"CASE WHEN isnan({quote(c)}) OR {quote(c)} IS NULL THEN 0.0 ELSE {quote(c)} END AS m{i}" for i, c in enumerate(cols)]
     present = " + ".join(f"CASE WHEN isnan({quote(c)}) OR {quote(c)} IS NULL THEN 0 ELSE 1 END" for c in cols) or "0"
-    per_unit = numeric.groupBy(ID).agg(*[F.expr(a) for a in aggs], F.expr(f"avg({present})").alias("m_present"))
-    return per_unit, [f"m{i}" for i in range(len(cols))] + ["m_present"]
+    cleaned = numeric.selectExpr(quote(ID), *clean, f"CAST({present} AS DOUBLE) AS m_present")
+    per_unit = cleaned.groupBy(ID).avg(*names).toDF(ID, *names)
+    return per_unit, names
 
 
 def sequence_features(sequences: DataFrame, stations: list[int]) -> tuple[DataFrame, list[str]]:
     """Per sequence: length features, gap features and a visit flag per station token."""
-    valid_dt = F.expr("slice(dt, 1, length)")
-    visited = [
-        F.expr(f"CAST(array_contains(slice(tokens, 1, length), {int(s)}) AS DOUBLE)").alias(f"s{s}")
-        for s in stations
-    ]
-    out = sequences.select(
-        ID,
-        F.col("length_orig").cast("double").alias("f_len"),
-        F.col("truncated").cast("double").alias("f_trunc"),
-        F.aggregate(valid_dt, F.lit(0.0), lambda a, x: a + x).alias("f_dt_sum"),
-        F.coalesce(F.array_max(valid_dt), F.lit(0.0)).alias("f_dt_max"),
+    visited = [f"CAST(array_contains(slice(tokens, 1, length), {int(s)}) AS DOUBLE) AS s{int(s)}" for s in stations]
+    out = sequences.selectExpr(
+        quote(ID),
+        "CAST(length_orig AS DOUBLE) AS f_len",
+        "CAST(truncated AS DOUBLE) AS f_trunc",
+        "aggregate(slice(dt, 1, length), 0.0D, (a, x) -> a + x) AS f_dt_sum",
+        "coalesce(array_max(slice(dt, 1, length)), 0.0D) AS f_dt_max",
         *visited,
     )
-    return out, ["f_len", "f_trunc", "f_dt_sum", "f_dt_max"] + [f"s{s}" for s in stations]
+    return out, ["f_len", "f_trunc", "f_dt_sum", "f_dt_max"] + [f"s{int(s)}" for s in stations]
 
 
 def train_and_score(
@@ -65,14 +60,20 @@ def train_and_score(
     numeric: DataFrame,
     stations: list[int],
     holdout: Column,
+    work_dir: str,
     seed: int = 7,
-    max_iter: int = 40,
+    max_iter: int = 10,
+    max_depth: int = 5,
 ) -> DataFrame:
     """Train on labelled units outside ``holdout`` and score every sequence inside it.
 
     ``sequences`` carries ``Response``; ``holdout`` is a predicate on ``Id``.
-    Returns ``Id`` and ``score`` in [0, 1], higher meaning likelier failure.
+    The feature table is written once below ``work_dir`` and read back, so the
+    boosting passes scan a small stored table instead of re-running the
+    sequence chain.  Returns ``Id`` and ``score`` in [0, 1], higher meaning
+    likelier failure.
     """
+    spark = sequences.sparkSession
     seq_f, seq_cols = sequence_features(sequences, stations)
     meas, meas_cols = unit_measurements(numeric)
     data = (
@@ -81,14 +82,16 @@ def train_and_score(
         .fillna(0.0, subset=meas_cols)
         .withColumn("is_holdout", holdout)
     )
+    path = f"{work_dir.rstrip('/')}/features"
+    data.write.mode("overwrite").parquet(path)
+    data = spark.read.parquet(path)
     train = data.where(~F.col("is_holdout") & F.col("Response").isNotNull()).withColumn(
         "label", F.col("Response").cast("double")
     )
     scored_rows = data.where(F.col("is_holdout"))
     assembler = VectorAssembler(inputCols=seq_cols + meas_cols, outputCol="features", handleInvalid="keep")
-    model = Pipeline(
-        stages=[assembler, GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=4, seed=seed)]
-    ).fit(train)
+    booster = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth, seed=seed)
+    model = Pipeline(stages=[assembler, booster]).fit(train)
     return model.transform(scored_rows).select(
         ID, vector_to_array(F.col("probability")).getItem(1).cast("double").alias("score")
     )

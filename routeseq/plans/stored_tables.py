@@ -276,4 +276,4 @@ def failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = _numeric(spark, data_dir)
     stations = sorted({c.line * 1000 + c.station for c in date_columns(dates.schema)})
     seqs = chains.sequences(dates, numeric)
-    return clf.train_and_score(seqs, numeric, stations, (F.col(ID) % 5) == 0)
+    return clf.train_and_score(seqs, numeric, stations, (F.col(ID) % 5) == 0, fresh_dir(spark, "failure_classifier"))
