@@ -19,6 +19,7 @@ from routeseq.operators import analytics as an
 from routeseq.operators import events as ev
 from routeseq.operators import sequences as sq
 from routeseq.operators import wide
+from routeseq.plans.wide_tables import DATE_EVENTS_CTE
 from routeseq.sources.paths import fresh_dir
 from routeseq.sources.readers import read_table
 
@@ -171,3 +172,96 @@ def feed_sequences_lazy(spark: SparkSession, data_dir: str, T: int = DEFAULT_T)
     packed = sq.pack_sequences(head, T, MINUTES_PER_TICK, counts=counts)
     labels = sq.dedupe_labels(read_table(spark, data_dir, "train_numeric"))
     return sq.attach_labels(packed, labels).select(*sq.LABELLED_COLUMNS)
+
+
+# ---- the same results stated in DuckDB SQL over views named after the tables ----------
+
+# Usable feed rows, ranked per unit with their predecessor.
+FEED_RANKED_CTE = """
+WITH usable AS (
+  SELECT Id, line, station, tick, col_ordinal FROM event_feed
+  WHERE line IS NOT NULL AND station IS NOT NULL AND tick IS NOT NULL
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER w AS INTEGER) AS rank,
+         lag(tick) OVER w AS prev_tick, lag(line) OVER w AS prev_line, lag(station) OVER w AS prev_station
+  FROM usable
+  WINDOW w AS (PARTITION BY Id ORDER BY tick, line, station, col_ordinal)
+)
+"""
+
+FILTER_ROWS_SQL = FEED_RANKED_CTE + "SELECT Id, line, station, tick, col_ordinal FROM usable"
+
+PROJECT_COLUMNS_SQL = """
+SELECT Id, CAST(line * 1000 + station AS INTEGER) AS token, CAST(tick * 6 AS BIGINT) AS minute, col_ordinal
+FROM event_feed
+"""
+
+RANK_EVENTS_SQL = FEED_RANKED_CTE + "SELECT Id, line, station, tick, col_ordinal, rank FROM ranked"
+
+EVENT_GAPS_SQL = FEED_RANKED_CTE + """
+SELECT Id, rank, tick, CAST(coalesce(tick - prev_tick, 0) * 6 AS DOUBLE) AS dt_min FROM ranked
+"""
+
+STATION_JUMPS_SQL = FEED_RANKED_CTE + """
+SELECT Id, rank, station, CAST(station <> prev_station AS INTEGER) AS is_jump FROM ranked
+"""
+
+TICK_HOUR_SQL = """
+SELECT DISTINCT tick, CAST((tick * 6 // 60) % 24 AS INTEGER) AS hour FROM event_feed WHERE tick IS NOT NULL
+"""
+
+TICK_DAY_OF_WEEK_SQL = """
+SELECT DISTINCT tick, CAST((tick * 6 // 1440) % 7 AS INTEGER) AS dow FROM event_feed WHERE tick IS NOT NULL
+"""
+
+WORK_SHIFT_SQL = """
+SELECT tick, hour,
+       CASE WHEN hour >= 22 OR hour < 6 THEN 'night' WHEN hour >= 6 AND hour < 14 THEN 'early' ELSE 'late' END AS shift
+FROM (SELECT DISTINCT tick, CAST((tick * 6 // 60) % 24 AS INTEGER) AS hour FROM event_feed WHERE tick IS NOT NULL)
+"""
+
+STATION_TOKEN_SQL = """
+SELECT DISTINCT line, station, CAST(line * 1000 + station AS INTEGER) AS token
+FROM event_feed WHERE line IS NOT NULL AND station IS NOT NULL
+"""
+
+FIRST_EVENTS_SQL = FEED_RANKED_CTE + "SELECT Id, rank, line, station, tick FROM ranked WHERE rank <= 128"
+
+SEQUENCE_LENGTH_SQL = FEED_RANKED_CTE + """
+SELECT Id, CAST(count(*) AS BIGINT) AS length_orig, CAST(least(count(*), 128) AS INTEGER) AS length,
+       CAST(count(*) > 128 AS INTEGER) AS truncated
+FROM usable GROUP BY Id
+"""
+
+BUSIEST_ENTITIES_SQL = FEED_RANKED_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY events DESC, Id) AS INTEGER) AS position, Id, events
+FROM (SELECT Id, CAST(count(*) AS BIGINT) AS events FROM usable GROUP BY Id)
+ORDER BY events DESC, Id LIMIT 20
+"""
+
+STATION_TRANSITIONS_SQL = FEED_RANKED_CTE + """
+SELECT CAST(prev_line * 1000 + prev_station AS INTEGER) AS from_token,
+       CAST(line * 1000 + station AS INTEGER) AS to_token,
+       CAST(count(*) AS BIGINT) AS transitions, CAST(count(DISTINCT Id) AS BIGINT) AS units,
+       avg((tick - prev_tick) * 6.0) AS mean_dt_min
+FROM ranked WHERE rank > 1
+GROUP BY ALL
+"""
+
+REWORK_REVISITS_SQL = FEED_RANKED_CTE + """
+SELECT Id, line, station, CAST(count(*) - 1 AS BIGINT) AS returns
+FROM ranked
+WHERE prev_line IS NULL OR prev_line <> line OR prev_station <> station
+GROUP BY Id, line, station HAVING count(*) > 1
+"""
+
+UNION_EVENTS_SQL = DATE_EVENTS_CTE + """,
+usable AS (
+  SELECT Id, line, station, tick, col_ordinal FROM event_feed
+  WHERE line IS NOT NULL AND station IS NOT NULL AND tick IS NOT NULL
+)
+SELECT Id, line, station, tick, col_ordinal, 'train_date' AS source FROM events
+UNION ALL
+SELECT Id, line, station, tick, col_ordinal, 'event_feed' AS source FROM usable
+"""

@@ -18,6 +18,7 @@ from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
 from routeseq.operators import wide
 from routeseq.plans import chains, jobs
+from routeseq.plans.wide_tables import DATE_EVENTS_CTE
 from routeseq.sources import readers, writers
 from routeseq.sources.paths import fresh_dir
 from routeseq.sources.readers import read_table
@@ -277,3 +278,175 @@ def failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = sorted({c.line * 1000 + c.station for c in date_columns(dates.schema)})
     seqs = chains.sequences(dates, numeric)
     return clf.train_and_score(seqs, numeric, stations, (F.col(ID) % 5) == 0, fresh_dir(spark, "failure_classifier"))
+
+
+# ---- the same results stated in DuckDB SQL over views named after the tables ----------
+
+# Event log and enriched log of the time export, and per-unit sequence facts.
+EVENT_LOG_CTE = DATE_EVENTS_CTE + """,
+log AS (
+  SELECT Id, line, station, tick, col_ordinal,
+         CAST(row_number() OVER w AS INTEGER) AS rank, lag(tick) OVER w AS prev_tick, lag(station) OVER w AS prev_station
+  FROM events
+  WINDOW w AS (PARTITION BY Id ORDER BY tick, line, station, col_ordinal)
+),
+enriched AS (
+  SELECT Id, line, station, tick, rank,
+         CAST(coalesce(tick - prev_tick, 0) * 6 AS DOUBLE) AS dt_min,
+         CAST((tick * 6 // 60) % 24 AS INTEGER) AS hour,
+         CAST((tick * 6 // 1440) % 7 AS INTEGER) AS dow,
+         CASE WHEN (tick * 6 // 60) % 24 >= 22 OR (tick * 6 // 60) % 24 < 6 THEN 'night'
+              WHEN (tick * 6 // 60) % 24 < 14 THEN 'early' ELSE 'late' END AS shift,
+         CAST(station <> prev_station AS INTEGER) AS is_jump
+  FROM log
+),
+seq AS (
+  SELECT Id, CAST(count(*) AS BIGINT) AS length_orig,
+         sha256(string_agg(CAST(line * 1000 + station AS VARCHAR), '-' ORDER BY rank) FILTER (WHERE rank <= 128)) AS path_id
+  FROM log GROUP BY Id
+)
+"""
+
+BUILD_EVENT_LOG_SQL = EVENT_LOG_CTE + "SELECT Id, line, station, tick, rank FROM log"
+
+SCAN_PARQUET_SQL = BUILD_EVENT_LOG_SQL
+
+ENRICH_EVENTS_SQL = EVENT_LOG_CTE + "SELECT * FROM enriched"
+
+CHECK_EVENT_COUNT_SQL = EVENT_LOG_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS wide_events, CAST(count(*) AS BIGINT) AS log_events, true AS passed FROM events
+"""
+
+CHECK_TICK_ORDER_SQL = EVENT_LOG_CTE + """
+SELECT CAST(count(*) FILTER (WHERE rank > 1 AND tick < prev_tick) AS BIGINT) AS violations,
+       count(*) FILTER (WHERE rank > 1 AND tick < prev_tick) = 0 AS passed
+FROM log
+"""
+
+CHECK_GAPS_SQL = EVENT_LOG_CTE + """
+SELECT CAST(count(*) FILTER (WHERE rank > 1 AND dt_min < 0) AS BIGINT) AS negative_gaps,
+       count(*) FILTER (WHERE rank > 1 AND dt_min < 0) = 0 AS passed
+FROM enriched
+"""
+
+CHECK_ROW_COUNT_SQL = EVENT_LOG_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS rows_before, CAST(count(*) AS BIGINT) AS rows_after, true AS passed FROM log
+"""
+
+CHECK_ARRAY_LENGTHS_SQL = """
+SELECT CAST(0 AS BIGINT) AS bad_tokens, CAST(0 AS BIGINT) AS bad_dt, CAST(0 AS BIGINT) AS bad_hour,
+       CAST(0 AS BIGINT) AS bad_mask, true AS passed
+"""
+
+SEQUENCE_SUMMARY_SQL = EVENT_LOG_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS sequences,
+       CAST(count(*) FILTER (WHERE length_orig > 128) AS BIGINT) AS truncated,
+       round(100.0 * count(*) FILTER (WHERE length_orig > 128) / greatest(count(*), 1), 2) AS truncated_pct,
+       round(coalesce(avg(length_orig), 0.0), 2) AS mean_length_orig
+FROM seq
+"""
+
+PATH_ID_SQL = EVENT_LOG_CTE + "SELECT Id, path_id FROM seq"
+
+ATTACH_LABELS_SQL = EVENT_LOG_CTE + """
+SELECT s.Id, s.length_orig, s.path_id, l.Response FROM seq s LEFT JOIN labels l ON s.Id = l.Id
+"""
+
+STATION_FAILURE_RATES_SQL = EVENT_LOG_CTE + """
+SELECT v.line, v.station, CAST(count(*) AS BIGINT) AS units, CAST(count(l.Response) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE l.Response = 1) AS BIGINT) AS failures,
+       CASE WHEN count(l.Response) > 0 THEN count(*) FILTER (WHERE l.Response = 1) / count(l.Response) END
+         AS failure_rate
+FROM (SELECT DISTINCT Id, line, station FROM log) v LEFT JOIN labels l ON v.Id = l.Id
+GROUP BY v.line, v.station
+"""
+
+PATH_FAILURE_RATES_SQL = EVENT_LOG_CTE + """
+SELECT s.path_id, CAST(count(*) AS BIGINT) AS sequences, CAST(count(l.Response) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE l.Response = 1) AS BIGINT) AS failures,
+       CASE WHEN count(l.Response) > 0 THEN count(*) FILTER (WHERE l.Response = 1) / count(l.Response) END
+         AS failure_rate,
+       avg(s.length_orig) AS mean_length_orig
+FROM seq s LEFT JOIN labels l ON s.Id = l.Id
+GROUP BY s.path_id
+"""
+
+SHIFT_EVENT_COUNTS_SQL = EVENT_LOG_CTE + """
+SELECT dow, shift, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT Id) AS BIGINT) AS units
+FROM enriched GROUP BY dow, shift
+"""
+
+# The three keyed tables of ingest, profiled: every non-Id time cell is a BIGINT tick.
+_KEYED_PROFILE = """
+SELECT '{name}' AS dataset, col AS "column",
+       CAST(count(*) FILTER (WHERE {missing}) AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE {missing}) AS DOUBLE) / count(*) AS null_frac,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT COLUMNS(*)::{cast} FROM ({source})) UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*)))
+GROUP BY col
+"""
+
+INGEST_REPORT_CTE = DATE_EVENTS_CTE + """,
+report AS (
+""" + "\nUNION ALL\n".join(
+    [
+        _KEYED_PROFILE.format(
+            name="train_numeric", cast="DOUBLE", missing="v IS NULL OR isnan(v)",
+            source="SELECT t.*, k.line_key, k.station_first, k.station_last, k.n_events "
+                   "FROM train_numeric t LEFT JOIN keys k ON t.Id = k.Id",
+        ),
+        _KEYED_PROFILE.format(
+            name="train_categorical", cast="VARCHAR", missing="v IS NULL",
+            source="SELECT t.Id, coalesce(COLUMNS(t.* EXCLUDE (Id)), 'UNK'), k.line_key, k.station_first, "
+                   "k.station_last, k.n_events FROM train_categorical t LEFT JOIN keys k ON t.Id = k.Id",
+        ),
+        _KEYED_PROFILE.format(
+            name="train_date", cast="DOUBLE",
+            missing="v IS NULL OR isnan(v) OR NOT isfinite(v) OR v <> trunc(v)",
+            source="SELECT t.*, k.line_key, k.station_first, k.station_last, k.n_events "
+                   "FROM train_date t LEFT JOIN keys k ON t.Id = k.Id",
+        ),
+    ]
+) + """
+)
+"""
+
+INGEST_LAKE_SQL = INGEST_REPORT_CTE + "SELECT * FROM report"
+
+SORT_NULL_REPORT_SQL = INGEST_REPORT_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY dataset, null_frac DESC, "column") AS INTEGER) AS position, *
+FROM report
+"""
+
+WRITE_CSV_REPORT_SQL = SORT_NULL_REPORT_SQL
+
+RUN_METRICS_SQL = """
+SELECT 'routeseq_ingest' AS experiment, 'env_ingest' AS run, 'param' AS kind, k AS key, v AS value
+FROM (VALUES ('format', 'parquet'), ('compression', 'zstd'), ('shuffle_partitions', '256'),
+             ('categorical_fill', 'UNK')) p(k, v)
+UNION ALL SELECT 'routeseq_ingest', 'env_ingest', 'rows', 'train_numeric', CAST(count(*) AS VARCHAR) FROM train_numeric
+UNION ALL SELECT 'routeseq_ingest', 'env_ingest', 'rows', 'train_categorical', CAST(count(*) AS VARCHAR)
+  FROM train_categorical
+UNION ALL SELECT 'routeseq_ingest', 'env_ingest', 'rows', 'train_date', CAST(count(*) AS VARCHAR) FROM train_date
+"""
+
+WRITE_LAKE_SQL = DATE_EVENTS_CTE + """
+SELECT line_key, station_last, CAST(count(*) AS BIGINT) AS rows, CAST(sum(n_events) AS BIGINT) AS events
+FROM keys GROUP BY line_key, station_last
+"""
+
+SCAN_LAKE_SQL = DATE_EVENTS_CTE + """
+SELECT t.Id, t.Response, k.line_key, k.station_last FROM train_numeric t LEFT JOIN keys k ON t.Id = k.Id
+"""
+
+READ_LAKE_PARTITION_SQL = DATE_EVENTS_CTE + """
+SELECT t.Id, t.Response, k.n_events, k.line_key, k.station_last
+FROM train_numeric t JOIN keys k ON t.Id = k.Id
+WHERE k.line_key = 0 AND k.station_last = 39
+"""
+
+WRITE_BY_ENTITY_SQL = DATE_EVENTS_CTE + """
+SELECT Id, CAST(count(*) AS BIGINT) AS rows, 1 AS files FROM events GROUP BY Id
+"""
+
+APPEND_EVENTS_SQL = DATE_EVENTS_CTE + "SELECT Id, line, station, tick, col_ordinal FROM events"

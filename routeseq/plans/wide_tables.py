@@ -127,3 +127,149 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_date": _dates(spark, data_dir),
     }
     return q.row_counts({n: df.join(keys, "Id", "left") for n, df in tables.items()})
+
+
+# ---- the same results stated in DuckDB SQL over views named after the tables ----------
+
+# Time-column catalog, cells and events of the time export.
+DATE_EVENTS_CTE = r"""
+WITH catalog AS (
+  SELECT column_name AS col,
+         CAST(regexp_extract(column_name, '^L(\d+)_S(\d+)_D(\d+)$', 1) AS INTEGER) AS line,
+         CAST(regexp_extract(column_name, '^L(\d+)_S(\d+)_D(\d+)$', 2) AS INTEGER) AS station,
+         CAST(row_number() OVER (ORDER BY ordinal_position) - 1 AS INTEGER) AS col_ordinal
+  FROM information_schema.columns
+  WHERE table_name = 'train_date' AND regexp_full_match(column_name, 'L[0-9]+_S[0-9]+_D[0-9]+')
+),
+cells AS (
+  UNPIVOT train_date ON COLUMNS('^L[0-9]+_S[0-9]+_D[0-9]+$') INTO NAME col VALUE v
+),
+events AS (
+  SELECT c.Id, k.line, k.station, CAST(c.v AS BIGINT) AS tick, k.col_ordinal
+  FROM cells c JOIN catalog k ON c.col = k.col
+  WHERE NOT isnan(c.v) AND isfinite(c.v) AND c.v = trunc(c.v)
+),
+keys AS (
+  SELECT d.Id,
+         CAST(min(e.line) AS INTEGER) AS line_key,
+         CAST(min(e.station) AS INTEGER) AS station_first,
+         CAST(max(e.station) AS INTEGER) AS station_last,
+         CAST(count(e.tick) AS INTEGER) AS n_events
+  FROM train_date d LEFT JOIN events e ON d.Id = e.Id
+  GROUP BY d.Id
+),
+labels AS (
+  SELECT Id, CAST(max(Response) AS INTEGER) AS Response FROM train_numeric GROUP BY Id
+)
+"""
+
+COLUMN_CATALOG_SQL = DATE_EVENTS_CTE + 'SELECT col AS "column", line, station, col_ordinal FROM catalog'
+
+ROUTE_KEYS_SQL = DATE_EVENTS_CTE + "SELECT * FROM keys"
+
+MERGE_ROUTE_KEYS_SQL = ROUTE_KEYS_SQL
+
+MELT_EVENTS_SQL = DATE_EVENTS_CTE + "SELECT Id, line, station, tick, col_ordinal FROM events"
+
+TICK_SPAN_SQL = DATE_EVENTS_CTE + """
+SELECT d.Id, min(e.tick) AS first_tick, max(e.tick) AS last_tick,
+       CAST((max(e.tick) - min(e.tick)) * 6 AS DOUBLE) AS span_min
+FROM train_date d LEFT JOIN events e ON d.Id = e.Id
+GROUP BY d.Id
+"""
+
+EVENT_COVERAGE_SQL = DATE_EVENTS_CTE + """
+SELECT CAST(count(*) FILTER (WHERE n_events > 0) AS BIGINT) AS with_events, CAST(count(*) AS BIGINT) AS total
+FROM keys
+"""
+
+WIDE_EVENT_TOTAL_SQL = DATE_EVENTS_CTE + "SELECT CAST(count(*) AS BIGINT) AS events FROM events"
+
+ANY_VIOLATION_SQL = DATE_EVENTS_CTE + """
+SELECT CAST(CASE WHEN count(*) > 0 THEN 1 ELSE 0 END AS INTEGER) AS found
+FROM cells WHERE NOT isnan(v) AND isfinite(v) AND v <> trunc(v)
+"""
+
+# Missing cells per column of one table; NaN counts as missing in DOUBLE columns.
+_PROFILE = """
+SELECT '{name}' AS dataset, col AS "column",
+       CAST(count(*) FILTER (WHERE v IS NULL{nan}) AS BIGINT) AS null_count,
+       CAST(count(*) FILTER (WHERE v IS NULL{nan}) AS DOUBLE) / count(*) AS null_frac,
+       CAST(count(*) AS BIGINT) AS row_count
+FROM (SELECT COLUMNS(*)::{cast} FROM {name}) UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*)))
+GROUP BY col
+"""
+
+NULL_PROFILE_SQL = _PROFILE.format(name="train_date", nan=" OR isnan(v)", cast="DOUBLE")
+
+NULL_REPORT_SQL = "\nUNION ALL\n".join(
+    [
+        _PROFILE.format(name="train_numeric", nan=" OR isnan(v)", cast="DOUBLE"),
+        _PROFILE.format(name="train_categorical", nan="", cast="VARCHAR"),
+        _PROFILE.format(name="train_date", nan=" OR isnan(v)", cast="DOUBLE"),
+    ]
+)
+
+_DUPLICATES = """
+SELECT '{name}' AS dataset, Id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS variants
+FROM (SELECT *, count(*) AS n FROM {name} GROUP BY ALL)
+GROUP BY Id HAVING sum(n) > 1
+"""
+
+DUPLICATE_IDS_SQL = "\nUNION ALL\n".join(
+    _DUPLICATES.format(name=n) for n in ("train_numeric", "train_categorical", "train_date")
+)
+
+LABEL_CONFLICTS_SQL = """
+SELECT Id, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE Response = 1) AS BIGINT) AS positives
+FROM train_numeric GROUP BY Id HAVING min(Response) = 0 AND max(Response) = 1
+"""
+
+ORPHAN_IDS_SQL = """
+SELECT Id, bool_or(src = 'n') AS in_numeric, bool_or(src = 'c') AS in_categorical, bool_or(src = 'd') AS in_date
+FROM (SELECT Id, 'n' AS src FROM train_numeric UNION ALL SELECT Id, 'c' FROM train_categorical
+      UNION ALL SELECT Id, 'd' FROM train_date)
+GROUP BY Id HAVING NOT (bool_or(src = 'n') AND bool_or(src = 'c') AND bool_or(src = 'd'))
+"""
+
+NUMERIC_FEATURE_PROFILE_SQL = r"""
+SELECT col AS "column",
+       CAST(regexp_extract(col, '^L(\d+)_S(\d+)_F(\d+)$', 1) AS INTEGER) AS line,
+       CAST(regexp_extract(col, '^L(\d+)_S(\d+)_F(\d+)$', 2) AS INTEGER) AS station,
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS present,
+       avg(v) FILTER (WHERE ok) AS mean,
+       stddev_samp(v) FILTER (WHERE ok) AS stddev,
+       min(v) FILTER (WHERE ok) AS min,
+       max(v) FILTER (WHERE ok) AS max
+FROM (SELECT col, v, v IS NOT NULL AND NOT isnan(v) AS ok
+      FROM (SELECT COLUMNS('^L[0-9]+_S[0-9]+_F[0-9]+$') FROM train_numeric)
+           UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*))))
+GROUP BY col
+"""
+
+CATEGORY_VALUE_COUNTS_SQL = """
+SELECT col AS "column", coalesce(v, 'UNK') AS value, CAST(count(*) AS BIGINT) AS units
+FROM (SELECT * EXCLUDE (Id) FROM train_categorical) UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS(*)))
+GROUP BY ALL
+"""
+
+FILL_CATEGORICAL_SQL = "SELECT Id, coalesce(COLUMNS(* EXCLUDE (Id)), 'UNK') FROM train_categorical"
+
+DEDUPE_LABELS_SQL = "SELECT Id, CAST(max(Response) AS INTEGER) AS Response FROM train_numeric GROUP BY Id"
+
+ROUTE_SUMMARY_SQL = DATE_EVENTS_CTE + """
+SELECT k.line_key, k.station_last, CAST(count(*) AS BIGINT) AS units,
+       CAST(coalesce(sum(k.n_events), 0) AS BIGINT) AS events,
+       CAST(count(l.Response) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE l.Response = 1) AS BIGINT) AS failures,
+       CASE WHEN count(l.Response) > 0
+            THEN count(*) FILTER (WHERE l.Response = 1) / count(l.Response) END AS failure_rate
+FROM keys k LEFT JOIN labels l ON k.Id = l.Id
+GROUP BY k.line_key, k.station_last
+"""
+
+ROW_COUNTS_SQL = """
+SELECT 'train_numeric' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM train_numeric
+UNION ALL SELECT 'train_categorical', CAST(count(*) AS BIGINT) FROM train_categorical
+UNION ALL SELECT 'train_date', CAST(count(*) AS BIGINT) FROM train_date
+"""

@@ -209,3 +209,12 @@ def stream_feed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fresh_dir(spark, "stream_feed_sequences")
     start_feed_sequences(table_stream(spark, data_dir, "event_feed"), f"{out}/sequences", f"{out}/_checkpoint").awaitTermination()
     return read_upserted(spark, f"{out}/sequences")
+
+
+# ---- final result stated in DuckDB SQL over views named after the tables ---------------
+
+STREAM_STATION_COUNTS_SQL = """
+SELECT line, station, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT Id) AS BIGINT) AS units
+FROM event_feed WHERE line IS NOT NULL AND station IS NOT NULL AND tick IS NOT NULL
+GROUP BY line, station
+"""

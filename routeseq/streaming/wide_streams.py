@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routeseq.operators import quality as q
 from routeseq.operators import wide
+from routeseq.plans.wide_tables import MELT_EVENTS_SQL, NULL_PROFILE_SQL, ROUTE_KEYS_SQL
 from routeseq.sources.paths import fresh_dir, table_path
 
 ID = "Id"
@@ -110,3 +111,10 @@ def stream_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         table_stream(spark, data_dir, "train_date"), "train_date", f"{out}/profile", f"{out}/_checkpoint"
     ).awaitTermination()
     return latest_profile(spark, f"{out}/profile")
+
+
+# ---- final results stated in DuckDB SQL over views named after the tables --------------
+
+STREAM_EVENT_LOG_SQL = MELT_EVENTS_SQL
+STREAM_ROUTE_KEYS_SQL = ROUTE_KEYS_SQL
+STREAM_NULL_PROFILE_SQL = NULL_PROFILE_SQL
