@@ -69,36 +69,50 @@ def tick_sql(name: str, data_type) -> str:
         return f"CAST({c} AS BIGINT)"
     if not isinstance(data_type, (DoubleType, FloatType)):
         c = f"TRY_CAST({c} AS DOUBLE)"
-    return f"CASE WHEN NOT isnan({c}) AND abs({c}) < 9.2e18 AND {c} = rint({c}) THEN CAST({c} AS BIGINT) END"
+    return f"CASE WHEN {_valid('' + c)} THEN CAST({c} AS BIGINT) END"
 
 
-def _event_cells(wide: DataFrame, cols: list[CoordColumn]) -> str:
-    """SQL text of ``array<struct<line, station, col_ordinal, tick>>`` over time columns.
+def _valid(v: str) -> str:
+    """SQL predicate: the double ``v`` is a tick (finite, whole, fits in 64 bits)."""
+    return f"({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) < 9.2e18 AND {v} = rint({v}))"
 
-    ``tick`` is NULL for cells that are not events (NULL, NaN, fractional).
-    The expression is built as text and parsed once by Spark: building a
-    thousand-column expression through individual Column calls costs seconds
-    of driver time.
+
+def _literal_array(values: list[int]) -> str:
+    return "array(" + ", ".join(str(int(v)) for v in values) + ")"
+
+
+def _values(wide: DataFrame, cols: list[CoordColumn]) -> str:
+    """SQL text of the array of the given time cells, as DOUBLE (BIGINT when all are integral).
+
+    Building one plain array and scanning it with a lambda is about three times
+    faster than hundreds of per-cell expressions.  The text is parsed once by
+    Spark: building a thousand-column expression through individual Column
+    calls costs seconds of driver time.
     """
     types = {f.name: f.dataType for f in wide.schema.fields}
-    parts = [
-        f"named_struct('line', {c.line}, 'station', {c.station}, 'col_ordinal', {c.ordinal}, "
-        f"'tick', {tick_sql(c.name, types[c.name])})"
-        for c in cols
-    ]
-    return "array(" + ", ".join(parts) + ")"
+    integral = all(isinstance(types[c.name], IntegralType) for c in cols)
+    cast = "BIGINT" if integral else "DOUBLE"
+    return "array(" + ", ".join(f"TRY_CAST({quote(c.name)} AS {cast})" for c in cols) + ")"
+
+
+def _positions(values: str, n: int, integral: bool = False) -> str:
+    """SQL text of the 0-based positions of ``values`` (length ``n``) that hold ticks."""
+    test = f"{values}[i] IS NOT NULL" if integral else _valid(f"{values}[i]")
+    return f"filter(sequence(0, {n - 1}), i -> {test})"
 
 
-def _present(cells: str) -> str:
-    return f"filter({cells}, e -> e.tick IS NOT NULL)"
+def _is_integral(wide: DataFrame, cols: list[CoordColumn]) -> bool:
+    types = {f.name: f.dataType for f in wide.schema.fields}
+    return all(isinstance(types[c.name], IntegralType) for c in cols)
 
 
-# Route keys over an event list ``{ev}``: extremes of the numbers and the count.
+# Route keys over the positions ``{p}`` of a row's events, given literal
+# arrays of the columns' lines ``{lines}`` and stations ``{stations}``.
 _KEY_EXPRS = {
-    "line_key": "CAST(array_min(transform({ev}, e -> e.line)) AS INT)",
-    "station_first": "CAST(array_min(transform({ev}, e -> e.station)) AS INT)",
-    "station_last": "CAST(array_max(transform({ev}, e -> e.station)) AS INT)",
-    "n_events": "CAST(size({ev}) AS INT)",
+    "line_key": "CAST(array_min(transform({p}, i -> {lines}[i])) AS INT)",
+    "station_first": "CAST(array_min(transform({p}, i -> {stations}[i])) AS INT)",
+    "station_last": "CAST(array_max(transform({p}, i -> {stations}[i])) AS INT)",
+    "n_events": "CAST(size({p}) AS INT)",
 }
 _NO_KEYS = [
     "CAST(NULL AS INT) AS line_key",
@@ -106,18 +120,24 @@ _NO_KEYS = [
     "CAST(NULL AS INT) AS station_last",
     "0 AS n_events",
 ]
-_EMPTY_EVENTS = "CAST(array() AS ARRAY<STRUCT<line: INT, station: INT, col_ordinal: INT, tick: BIGINT>>)"
+
+
+def _key_sql(p: str, cols: list[CoordColumn]) -> dict[str, str]:
+    lines = _literal_array([c.line for c in cols])
+    stations = _literal_array([c.station for c in cols])
+    return {k: e.format(p=p, lines=lines, stations=stations) for k, e in _KEY_EXPRS.items()}
 
 
 def _add_keys(wide: DataFrame, cols: list[CoordColumn], keep: list[str]) -> DataFrame:
-    """``keep`` expressions plus the four route keys, the event list built once per row."""
+    """``keep`` expressions plus the four route keys, each row's cells scanned once."""
     if not cols:
         return wide.selectExpr(*keep, *_NO_KEYS)
-    events = wide.selectExpr(*keep, f"{_present(_event_cells(wide, cols))} AS __events")
-    kept = [f.name for f in events.schema.fields if f.name != "__events"]
-    return events.selectExpr(
-        *[quote(k) for k in kept], *[f"{e.format(ev='__events')} AS {k}" for k, e in _KEY_EXPRS.items()]
+    staged = wide.selectExpr(*keep, f"{_values(wide, cols)} AS __v")
+    staged = staged.selectExpr(
+        "*", f"{_positions('__v', len(cols), _is_integral(wide, cols))} AS __p"
     )
+    kept = [f.name for f in staged.schema.fields if f.name not in ("__v", "__p")]
+    return staged.selectExpr(*[quote(k) for k in kept], *[f"{e} AS {k}" for k, e in _key_sql("__p", cols).items()])
 
 
 def route_keys(wide_dates: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
@@ -145,21 +165,26 @@ def with_route_keys(wide_dates: DataFrame, pattern: str = DATE_PATTERN) -> DataF
 def melt_events(wide_dates: DataFrame, pattern: str = DATE_PATTERN) -> DataFrame:
     """Wide to long: one ``(Id, line, station, tick, col_ordinal)`` row per event cell.
 
-    One scan and one generator; cells of one station at one tick stay separate
-    rows.  Raises when no column matches the time pattern.
+    One scan and one generator over each row's plain array of time cells;
+    coordinates come from literal arrays indexed by position.  Cells of one
+    station at one tick stay separate rows.  Raises when no column matches
+    the time pattern.
     """
     cols = _require_dates(date_columns(wide_dates.schema, pattern))
-    cells = _present(_event_cells(wide_dates, cols))
-    return wide_dates.select(F.col(ID), F.inline(F.expr(cells))).select(
-        ID, "line", "station", "tick", "col_ordinal"
-    )
+    return melt_columns(wide_dates, cols)
 
 
 def melt_columns(wide_dates: DataFrame, cols: list[CoordColumn]) -> DataFrame:
     """Melt only the given time columns; ordinals are those the columns carry."""
-    cells = _present(_event_cells(wide_dates, _require_dates(cols)))
-    return wide_dates.select(F.col(ID), F.inline(F.expr(cells))).select(
-        ID, "line", "station", "tick", "col_ordinal"
+    cols = _require_dates(cols)
+    test = "v IS NOT NULL" if _is_integral(wide_dates, cols) else _valid("v")
+    cells = wide_dates.selectExpr(quote(ID), f"posexplode({_values(wide_dates, cols)}) AS (pos, v)").where(test)
+    return cells.selectExpr(
+        quote(ID),
+        f"CAST(element_at({_literal_array([c.line for c in cols])}, pos + 1) AS INT) AS line",
+        f"CAST(element_at({_literal_array([c.station for c in cols])}, pos + 1) AS INT) AS station",
+        "CAST(v AS BIGINT) AS tick",
+        f"CAST(element_at({_literal_array([c.ordinal for c in cols])}, pos + 1) AS INT) AS col_ordinal",
     )
 
 
@@ -194,15 +219,18 @@ def merge_route_keys(wide_dates: DataFrame, group_size: int = 200, pattern: str
     """
     cols = date_columns(wide_dates.schema, pattern)
     groups = batches(cols, group_size) or [[]]
-    lists = wide_dates.selectExpr(
-        quote(ID),
-        *[f"{_present(_event_cells(wide_dates, g)) if g else _EMPTY_EVENTS} AS __g{i}" for i, g in enumerate(groups)],
-    )
-    per_group = ", ".join(
-        "named_struct(" + ", ".join(f"'{k}', {e.format(ev=f'__g{i}')}" for k, e in _KEY_EXPRS.items()) + ")"
-        for i in range(len(groups))
+    parts = []
+    for i, g in enumerate(groups):
+        if not g:
+            parts.append("named_struct('line_key', CAST(NULL AS INT), 'station_first', CAST(NULL AS INT), "
+                         "'station_last', CAST(NULL AS INT), 'n_events', 0)")
+            continue
+        p = _positions(f"__g{i}", len(g), _is_integral(wide_dates, g))
+        parts.append("named_struct(" + ", ".join(f"'{k}', {e}" for k, e in _key_sql(p, g).items()) + ")")
+    staged = wide_dates.selectExpr(
+        quote(ID), *[f"{_values(wide_dates, g)} AS __g{i}" for i, g in enumerate(groups) if g]
     )
-    stacked = lists.selectExpr(quote(ID), f"inline(array({per_group}))")
+    stacked = staged.selectExpr(quote(ID), f"inline(array({', '.join(parts)}))")
     return _merge_keys(stacked)
 
 
@@ -220,7 +248,9 @@ def tick_span(
             quote(ID), "CAST(NULL AS BIGINT) AS first_tick", "CAST(NULL AS BIGINT) AS last_tick",
             "CAST(NULL AS DOUBLE) AS span_min",
         )
-    ticks = wide_dates.selectExpr(quote(ID), f"transform({_present(_event_cells(wide_dates, cols))}, e -> e.tick) AS t")
+    staged = wide_dates.selectExpr(quote(ID), f"{_values(wide_dates, cols)} AS __v")
+    p = _positions("__v", len(cols), _is_integral(wide_dates, cols))
+    ticks = staged.selectExpr(quote(ID), f"transform({p}, i -> CAST(__v[i] AS BIGINT)) AS t")
     return ticks.selectExpr(
         quote(ID), "array_min(t) AS first_tick", "array_max(t) AS last_tick",
         f"CAST((array_max(t) - array_min(t)) * {m} AS DOUBLE) AS span_min",
@@ -232,8 +262,9 @@ def wide_event_total(wide_dates: DataFrame, pattern: str = DATE_PATTERN) -> Data
     cols = date_columns(wide_dates.schema, pattern)
     if not cols:
         return wide_dates.agg(F.lit(0).cast("long").alias("events"))
-    n = F.expr(f"size({_present(_event_cells(wide_dates, cols))})")
-    return wide_dates.agg(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("events"))
+    staged = wide_dates.selectExpr(f"{_values(wide_dates, cols)} AS __v")
+    n = F.expr(f"size({_positions('__v', len(cols), _is_integral(wide_dates, cols))})")
+    return staged.agg(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("events"))
 
 
 def event_coverage(keys: DataFrame) -> DataFrame:
