@@ -265,3 +265,33 @@ SELECT Id, line, station, tick, col_ordinal, 'train_date' AS source FROM events
 UNION ALL
 SELECT Id, line, station, tick, col_ordinal, 'event_feed' AS source FROM usable
 """
+
+# Packed sequences of the feed with DuckDB lists (array results are compared in tests).
+FEED_SEQUENCES_SQL = FEED_RANKED_CTE + """
+SELECT r.Id, CAST(count(*) AS BIGINT) AS length_orig,
+       CAST(least(count(*), 128) AS INTEGER) AS length,
+       CAST(count(*) > 128 AS INTEGER) AS truncated,
+       list_resize(list(CAST(r.line * 1000 + r.station AS INTEGER) ORDER BY r.rank) FILTER (WHERE r.rank <= 128), 128, 0)
+         AS tokens,
+       list_resize(list(CAST(coalesce(r.tick - r.prev_tick, 0) * 6 AS DOUBLE) ORDER BY r.rank)
+         FILTER (WHERE r.rank <= 128), 128, 0.0) AS dt,
+       list_resize(list(CAST((r.tick * 6 // 60) % 24 AS INTEGER) ORDER BY r.rank) FILTER (WHERE r.rank <= 128), 128, 0)
+         AS hour,
+       list_resize(list_resize([1], least(count(*), 128), 1), 128, 0) AS mask,
+       sha256(string_agg(CAST(r.line * 1000 + r.station AS VARCHAR), '-' ORDER BY r.rank) FILTER (WHERE r.rank <= 128))
+         AS path_id,
+       any_value(l.Response) AS Response
+FROM ranked r LEFT JOIN (SELECT Id, CAST(max(Response) AS INTEGER) AS Response FROM train_numeric GROUP BY Id) l
+  ON r.Id = l.Id
+GROUP BY r.Id
+"""
+
+CLIP_PAD_SQL = FEED_RANKED_CTE + """
+SELECT Id, list_resize(list(CAST(line * 1000 + station AS INTEGER) ORDER BY rank) FILTER (WHERE rank <= 128), 128, 0)
+  AS tokens
+FROM ranked GROUP BY Id
+"""
+
+PADDING_MASK_SQL = FEED_RANKED_CTE + """
+SELECT Id, list_resize(list_resize([1], least(count(*), 128), 1), 128, 0) AS mask FROM usable GROUP BY Id
+"""

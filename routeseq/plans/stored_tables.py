@@ -450,3 +450,28 @@ SELECT Id, CAST(count(*) AS BIGINT) AS rows, 1 AS files FROM events GROUP BY Id
 """
 
 APPEND_EVENTS_SQL = DATE_EVENTS_CTE + "SELECT Id, line, station, tick, col_ordinal FROM events"
+
+# Packed sequences of the time export with DuckDB lists (array results are compared in tests).
+PACK_SEQUENCES_SQL = EVENT_LOG_CTE + """
+SELECT e.Id, CAST(count(*) AS BIGINT) AS length_orig,
+       CAST(least(count(*), 128) AS INTEGER) AS length,
+       CAST(count(*) > 128 AS INTEGER) AS truncated,
+       list_resize(list(CAST(e.line * 1000 + e.station AS INTEGER) ORDER BY e.rank) FILTER (WHERE e.rank <= 128), 128, 0)
+         AS tokens,
+       list_resize(list(e.dt_min ORDER BY e.rank) FILTER (WHERE e.rank <= 128), 128, 0.0) AS dt,
+       list_resize(list(e.hour ORDER BY e.rank) FILTER (WHERE e.rank <= 128), 128, 0) AS hour,
+       list_resize(list_resize([1], least(count(*), 128), 1), 128, 0) AS mask,
+       any_value(s.path_id) AS path_id,
+       any_value(l.Response) AS Response
+FROM enriched e JOIN seq s ON e.Id = s.Id LEFT JOIN labels l ON e.Id = l.Id
+GROUP BY e.Id
+"""
+
+SEQUENCES_FROM_WIDE_SQL = PACK_SEQUENCES_SQL
+
+COLLECT_SEQUENCES_SQL = EVENT_LOG_CTE + """
+SELECT Id, CAST(count(*) AS BIGINT) AS length_orig,
+       list(CAST(line * 1000 + station AS INTEGER) ORDER BY rank) AS tokens,
+       list(dt_min ORDER BY rank) AS dt, list(hour ORDER BY rank) AS hour
+FROM enriched GROUP BY Id
+"""

@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.functions.tokens import DEFAULT_T, TOKEN_STRIDE, check_length
 from routeseq.operators import events as ev
+from routeseq.plans.feed_tables import FEED_SEQUENCES_SQL
 from routeseq.sources.paths import fresh_dir
 from routeseq.streaming.wide_streams import table_stream
 
@@ -218,3 +219,5 @@ SELECT line, station, CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT Id
 FROM event_feed WHERE line IS NOT NULL AND station IS NOT NULL AND tick IS NOT NULL
 GROUP BY line, station
 """
+
+STREAM_FEED_SEQUENCES_SQL = "SELECT * EXCLUDE (Response) FROM (" + FEED_SEQUENCES_SQL + ")"
