@@ -75,10 +75,54 @@ def test_gap_quantiles_within_rank_error(spark):
             assert ok, (r.token, q, est)
 
 
-def test_stationary_flow_is_a_fixed_point(spark):
+def brute_force_stationary(rows: list[tuple]) -> dict[int, float]:
+    """The same chain built in numpy: moves between consecutive events, exits back to entry stations."""
+    import numpy as np
+
+    units: dict[int, list[tuple]] = {}
+    for r in rows:
+        units.setdefault(r[0], []).append(r)
+    moves: dict[tuple[int, int], int] = {}
+    entry: dict[int, int] = {}
+    for evs in units.values():
+        evs.sort(key=lambda r: (r[3], r[1], r[2], r[4]))
+        toks = [r[1] * 1000 + r[2] for r in evs]
+        entry[toks[0]] = entry.get(toks[0], 0) + 1
+        for a, b in zip(toks, toks[1:]):
+            moves[(a, b)] = moves.get((a, b), 0) + 1
+    states = sorted({s for ab in moves for s in ab} | set(entry)) + [-1]
+    idx = {s: i for i, s in enumerate(states)}
+    P = np.zeros((len(states), len(states)))
+    for (a, b), n in moves.items():
+        P[idx[a], idx[b]] += n
+    for i in range(len(states) - 1):
+        if P[i].sum() == 0:
+            P[i, idx[-1]] = 1.0
+    for s, n in entry.items():
+        P[idx[-1], idx[s]] = n
+    P = P / P.sum(axis=1, keepdims=True)
+    P = (P + np.eye(len(states))) / 2
+    pi = np.zeros(len(states))
+    for s, n in entry.items():
+        pi[idx[s]] = n
+    pi /= pi.sum()
+    for _ in range(200000):
+        nxt = pi @ P
+        if np.abs(nxt - pi).max() < 1e-15:
+            break
+        pi = nxt
+    pi = pi[:-1] / pi[:-1].sum()
+    return {s: float(pi[idx[s]]) for s in states[:-1]}
+
+
+def test_stationary_flow_matches_brute_force(spark):
     d = data_dir("sf0.001")
     shares = {r.token: r.share for r in feed_tables.station_flow_stationary(spark, d).collect()}
     assert abs(sum(shares.values()) - 1.0) < 1e-9 and min(shares.values()) >= 0
+    feed = feed_tables.filter_rows(spark, d).collect()
+    want = brute_force_stationary([tuple(r) for r in feed])
+    assert set(shares) == set(want)
+    assert max(abs(shares[k] - want[k]) for k in want) < 1e-6
 
 
 @pytest.mark.parametrize("folder", ["sf0.1"])
