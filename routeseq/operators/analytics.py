@@ -23,7 +23,8 @@ def _rate(failures: Column, labelled: Column) -> Column:
     return F.when(labelled > 0, failures / labelled).cast("double")
 
 
-def _label_counts(labelled_units: DataFrame, *keys: str) -> list[Column]:
+def _label_counts() -> list[Column]:
+    """Units, labelled units and failures of a table of labelled units."""
     return [
         F.count(F.lit(1)).cast("long").alias("units"),
         F.count(F.col("Response")).cast("long").alias("labelled"),
@@ -91,7 +92,7 @@ def station_failure_rates(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Per (line, station): distinct units timed there, how many are labelled, how many failed."""
     visits = log.select(ID, "line", "station").distinct()
     joined = visits.join(labels.select(ID, "Response"), ID, "left")
-    agg = joined.groupBy("line", "station").agg(*_label_counts(joined))
+    agg = joined.groupBy("line", "station").agg(*_label_counts())
     return agg.withColumn("failure_rate", _rate(F.col("failures"), F.col("labelled")))
 
 
@@ -185,6 +186,7 @@ def station_flow_stationary(
     work_dir: str,
     squarings: int = 40,
     tolerance: float = 1e-12,
+    unchecked: int = 8,
 ) -> DataFrame:
     """Long-run share of flow at each station of the feed's transition chain.
 
@@ -196,7 +198,9 @@ def station_flow_stationary(
     ``token``, ``units``).  With the chain made lazy (``(P + I) / 2``: same
     stationary law, never periodic), the entry distribution is pushed through
     ``P`` raised to a power of two by repeated squaring, until no entry of
-    the power moves by more than ``tolerance`` (at most ``squarings`` times);
+    the power moves by more than ``tolerance`` (at most ``squarings`` times,
+    and checked only after the first ``unchecked`` squarings, since fewer
+    than ``2 ** unchecked`` steps rarely mix a line's chain);
     then the exit state is dropped and the shares renormalised.
 
     The state space is the set of stations, fixed by the line layout, so each
@@ -244,6 +248,9 @@ def station_flow_stationary(
         a = power.select("i", F.col("j").alias("k"), F.col("p").alias("pa"))
         b = power.select(F.col("i").alias("k"), "j", F.col("p").alias("pb"))
         squared = stored(a.join(b, "k").groupBy("i", "j").agg(F.sum(F.col("pa") * F.col("pb")).alias("p")), step)
+        if step <= unchecked:
+            power = squared
+            continue
         moved = (
             squared.alias("n")
             .join(power.alias("o"), ["i", "j"], "full")

@@ -15,13 +15,14 @@ Two ranking strategies are offered:
   window would put all of them in one task.  Instead the work is split on
   ``(Id, tick)``: identical rows collapse into one counted key, tick groups get
   their offsets from a window whose size per unit is bounded by the tick span,
-  and ranks are regenerated from the counts.  No task ever holds more than one
-  ``(Id, tick)`` group, and the result equals the single-window ranking.
+  and ranks are regenerated from the counts.  The largest piece of work that
+  must sit in one task is a single ``(Id, tick)`` group, and the result equals
+  the single-window ranking.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routeseq.functions.ticks import (
@@ -187,7 +188,3 @@ def enrich(log: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK) -> DataFram
         work_shift(hour).alias("shift"),
         (F.col("station") != F.col("prev_station")).cast("int").alias("is_jump"),
     )
-
-
-def token_column() -> Column:
-    return station_token(F.col("line"), F.col("station")).alias("token")

@@ -1,7 +1,7 @@
 """Where jobs keep what they write when the caller names no folder.
 
 Jobs that must store intermediate tables (to cut lineage, or because their
-contract is a stored table) write below the shared folder the cluster names in
+result is a stored table) write below the shared folder the cluster names in
 ``spark.checkpoint.dir``.  Each call takes a fresh sub-folder, so nothing
 written by another run is ever replaced or removed.
 """
