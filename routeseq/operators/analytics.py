@@ -244,6 +244,7 @@ def station_flow_stationary(
         return spark.read.parquet(path)
 
     power = stored(lazy, 0)
+    start = stored(start, -1)
     for step in range(1, squarings + 1):
         a = power.select("i", F.col("j").alias("k"), F.col("p").alias("pa"))
         b = power.select(F.col("i").alias("k"), "j", F.col("p").alias("pb"))
