@@ -157,28 +157,37 @@ def first_events(events: DataFrame, T: int = DEFAULT_T) -> DataFrame:
     return ranked.where(F.col("rank") <= T)
 
 
-def add_predecessors(log: DataFrame) -> DataFrame:
+def add_predecessors(log: DataFrame, balanced: bool = False) -> DataFrame:
     """Add ``prev_tick`` and ``prev_station`` to a ranked log, via the event at rank - 1.
 
-    Works on any table with ``Id``, ``rank``, ``tick`` and ``station``.
+    Works on any table with ``Id``, ``rank``, ``tick`` and ``station``.  By
+    default one window per unit finds the predecessor, which suits logs whose
+    units are bounded in size.  ``balanced=True`` joins each event to the one
+    at ``rank - 1`` on ``(Id, rank)`` instead: two shuffles, but a unit holding
+    a large share of the log is spread over all tasks.
     """
-    w = Window.partitionBy(ID).orderBy("rank")
-    return log.withColumns(
-        {"prev_tick": F.lag("tick").over(w), "prev_station": F.lag("station").over(w)}
+    if not balanced:
+        w = Window.partitionBy(ID).orderBy("rank")
+        return log.withColumns({"prev_tick": F.lag("tick").over(w), "prev_station": F.lag("station").over(w)})
+    prev = log.select(
+        ID, (F.col("rank") + 1).alias("rank"), F.col("tick").alias("prev_tick"), F.col("station").alias("prev_station")
     )
+    return log.join(prev, [ID, "rank"], "left")
 
 
-def enrich(log: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK) -> DataFrame:
+def enrich(log: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK, balanced: bool = False) -> DataFrame:
     """Add ``dt_min``, ``hour``, ``dow``, ``shift`` and ``is_jump`` to a ranked log.
 
     ``dt_min`` is the gap to the previous event in minutes (0.0 at rank 1);
     ``is_jump`` is 1 when the station differs from the previous event's,
     ignoring the line, and NULL at rank 1.  Predecessors are taken from
-    ``prev_tick``/``prev_station`` when the log already carries them.
+    ``prev_tick``/``prev_station`` when the log already carries them, and
+    otherwise found as in :func:`add_predecessors` (``balanced`` for logs with
+    very large units).
     """
     m = check_minutes_per_tick(minutes_per_tick)
     if "prev_tick" not in log.columns or "prev_station" not in log.columns:
-        log = add_predecessors(log)
+        log = add_predecessors(log, balanced)
     hour = tick_hour(F.col("tick"), m)
     return log.select(
         *LOG_COLUMNS,

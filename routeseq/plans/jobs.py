@@ -152,11 +152,16 @@ def enrich_events(
     out_path: str,
     minutes_per_tick: int = MINUTES_PER_TICK,
     partitions: int | None = 256,
+    balanced: bool = False,
 ) -> JobResult:
-    """Add gaps, hour, relative weekday, shift and jump flag to a stored event log."""
+    """Add gaps, hour, relative weekday, shift and jump flag to a stored event log.
+
+    ``balanced`` finds each event's predecessor by a join rather than a
+    per-unit window; use it for logs with very large units.
+    """
     m = check_minutes_per_tick(minutes_per_tick)
     log = spark.read.parquet(log_path)
-    writers.write_by_entity(ev.enrich(log, m), out_path, partitions)
+    writers.write_by_entity(ev.enrich(log, m, balanced), out_path, partitions)
     written = spark.read.parquet(out_path)
     return JobResult(
         output=written,

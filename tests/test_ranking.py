@@ -63,3 +63,12 @@ def test_first_events_keep_the_earliest(spark):
     got = sorted(tuple(r) for r in ev.first_events(df, 7).select(*ev.EVENT_COLUMNS, "rank").collect())
     want = sorted(r[:6] for r in brute_force(rows) if r[5] <= 7)
     assert got == want
+
+
+def test_balanced_predecessors_equal_window(spark):
+    rows = made_up_feed(6, 1500)
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=ev.EVENT_COLUMNS))
+    log = ev.rank_events(df).select(*ev.LOG_COLUMNS)
+    a = sorted(map(tuple, ev.enrich(log, 6).collect()), key=repr)
+    b = sorted(map(tuple, ev.enrich(log, 6, balanced=True).collect()), key=repr)
+    assert a == b
