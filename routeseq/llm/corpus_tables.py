@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeseq.llm import bpe, toxicity
+from routeseq.llm import bpe, pii, toxicity, warc
+from routeseq.sources.paths import stored
 from routeseq.sources.readers import read_table
 
 
@@ -35,3 +36,34 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, read the archives back, and give each record its place in the merged capture history.
+
+    The pages carry no capture time, so their order stands in for it: one second per id.
+    """
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    captured = F.date_format(F.timestamp_seconds(F.lit(1_700_000_000) + F.col("page_id") % 31_536_000), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    kept = warc.archive(pages.withColumn("captured", captured))
+    records = stored(kept.drop("payload"), "archive_index")
+    history = warc.capture_history(records).select("page_id", "range", "place")
+    return records.join(history, "page_id").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "range", "place")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All personal data of every document: counts by kind and span lists, those of the rules as a digest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lists = pii.span_lists(pii.find_spans(docs))
+    found = docs.select("doc_id").join(lists, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    rules = F.filter("spans", lambda s: s["rule"])
+    names = F.array(*(F.lit(k) for k in pii.KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(names, s["kind"]), s["start"], s["end"])), ",")
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(rules, lambda s: s["kind"] == kind)).cast("long")
+
+    counts = [count(i).alias(f"n_{k}") for i, k in enumerate(pii.KINDS, 1)]
+    return found.select("doc_id", *counts, F.sha2(listed(rules), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
