@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeseq.llm import bpe, pii, toxicity, warc
+from routeseq.llm.near_duplicates import near_duplicates
 from routeseq.sources.paths import stored
 from routeseq.sources.readers import read_table
 
@@ -67,3 +68,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     counts = [count(i).alias(f"n_{k}") for i, k in enumerate(pii.KINDS, 1)]
     return found.select("doc_id", *counts, F.sha2(listed(rules), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies of every document, at 85 percent of shared runs of three words; the first of each is kept."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs, width=3, similarity=0.85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
