@@ -11,9 +11,10 @@ through others, form a class.
    must still include a shared one.  A passage that many documents quote is frequent and
    brings nobody together.
 3. Each list first compares all its documents with one hub, the document whose values are
-   the most common in its lists.  Their classes are then known, and only documents of one
-   list that are still in different classes are compared with each other.  A large group
-   of near copies so costs about one comparison per document.
+   the most common in its lists.  A large group of near copies so costs about one
+   comparison per document.  Documents of lists that still hold several classes are listed
+   once more, now under the rarest values of their whole sets, and compared where their
+   classes differ.
 4. The sketch of the union, made of the two sketches, estimates the similarity; pairs
    well below the limit are dropped.  All others are confirmed on the full sets.
 
@@ -49,15 +50,18 @@ def least_shared(similarity: float, size: int = SKETCH) -> int:
         k += 1
 
 
-def sketches(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
-    """``docs`` with the size of each shingle set, the ``sketch`` of its smallest hashes, and a 128-bit digest of the set."""
+def sketches(docs: DataFrame, width: int, text: str = "text", size: int | None = SKETCH) -> DataFrame:
+    """``docs`` with the size of each shingle set, the ``sketch`` of its smallest hashes, and a 128-bit digest of the set.
+
+    Without a ``size`` the sketch is the whole set.
+    """
     place = docs.columns.index(text)
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
         sizes, kept, digests = [], [np.zeros(0, dtype=np.uint64)], []
         for found in shingle_sets(batch.column(place), width):
             sizes.append(len(found))
-            kept.append(found[:SKETCH])
+            kept.append(found[:size])
             pair = [found.sum(dtype=np.uint64), mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64)]
             digests.append(np.array(pair, dtype=np.uint64).tobytes())
         # Signed longs keep the order of the hashes once their highest bit is flipped.
@@ -67,16 +71,15 @@ def sketches(docs: DataFrame, width: int, text: str = "text") -> DataFrame:
     return add_columns(docs, "n_shingles long, sketch array<long>, digest binary", make)
 
 
-def rare_values(representatives: DataFrame, similarity: float) -> DataFrame:
-    """``value``, ``id`` and ``common`` for the sketch values under which each representative is listed."""
-    exploded = representatives.select("id", "n_shingles", F.explode("sketch").alias("value"))
+def rare_values(sets: DataFrame, least: Column) -> DataFrame:
+    """``value``, ``id`` and ``common`` for the sketch values under which each document of ``sets`` is listed.
+
+    Linked documents share ``least`` values of a sketch, so one of the others and one more must be among them.
+    """
+    exploded = sets.select("id", F.size("sketch").alias("held"), least.alias("least"), F.explode("sketch").alias("value"))
     counts = exploded.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
-    shared = exploded.join(counts, "value").groupBy("id", "n_shingles").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
-    held = F.least(F.col("n_shingles"), F.lit(SKETCH))
-    # Both sets of a pair are known whole if even the larger one fits into a sketch.
-    whole = F.ceil(F.col("n_shingles") * similarity - 1e-9)
-    least = F.when(F.col("n_shingles") / similarity <= SKETCH, whole).otherwise(F.least(F.lit(least_shared(similarity)), whole))
-    listed = (held - least + 1) - (held - F.size("shared"))  # values that nobody shares come first and are spent
+    shared = exploded.join(counts, "value").groupBy("id", "held", "least").agg(F.sort_array(F.collect_list(F.struct("n", "value"))).alias("shared"))
+    listed = F.size("shared") - F.col("least") + 1  # values that nobody shares come first and are spent
     common = F.aggregate("shared", F.lit(0).cast("long"), lambda s, x: s + x["n"])
     kept = shared.select("id", common.alias("common"), listed.cast("int").alias("listed"), "shared").filter("listed > 0")
     return kept.select("id", "common", F.explode(F.slice("shared", F.lit(1), F.col("listed"))).alias("x")).select("id", "common", "x.value")
@@ -120,7 +123,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     representatives = stored(
         filled.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "representatives"
     )
-    lists = stored(rare_values(representatives, similarity), "lists")
+    # Both sets of a pair are known whole if even the larger one fits into a sketch.
+    whole = F.ceil(F.col("n_shingles") * similarity - 1e-9)
+    least = F.when(F.col("n_shingles") / similarity <= SKETCH, whole).otherwise(F.least(F.lit(least_shared(similarity)), whole))
+    lists = stored(rare_values(representatives, least), "lists")
     sets = representatives.select("id", "n_shingles", "sketch")
 
     def candidates(pairs: DataFrame) -> DataFrame:
@@ -134,13 +140,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     links = confirm(candidates(star), slim, width, similarity)
     classes = connected_components(links)
 
-    # Documents of one list that are in different classes now, and were not both compared with its hub.
+    # Lists whose documents are in different classes now are made anew from whole sets, which need far fewer values.
     placed = lists.join(classes, "id", "left").select("value", "id", F.coalesce("component", "id").alias("component"))
     open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high and n > 2")
-    left = placed.join(open_lists.select("value"), "value")
+    unsure = placed.join(open_lists.select("value"), "value", "left_semi").select("id", "component").distinct()
+    sets_left = stored(sketches(slim.join(unsure, "id"), width, size=None).drop("text", "digest"), "whole_sets")
+    left = rare_values(sets_left, whole).join(sets_left.select("id", "component"), "id")
     a, b = left.select("value", F.col("id").alias("a"), F.col("component").alias("ca")), left.select("value", F.col("id").alias("b"), F.col("component").alias("cb"))
     rest = a.join(b, "value").filter("a < b and ca <> cb").select("a", "b")
-    more = confirm(candidates(rest.join(star.distinct(), ["a", "b"], "left_anti")), slim, width, similarity)
+    more = confirm(candidates(rest), slim, width, similarity)
     classes = connected_components(links.unionByName(more))
 
     of_set = representatives.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
