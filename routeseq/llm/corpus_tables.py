@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routeseq.llm import bpe, pii, toxicity, warc
+from routeseq.llm.decontamination import find_leaks
 from routeseq.llm.near_duplicates import near_duplicates
 from routeseq.sources.paths import stored
 from routeseq.sources.readers import read_table
@@ -74,3 +75,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document, at 85 percent of shared runs of three words; the first of each is kept."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return near_duplicates(docs, width=3, similarity=0.85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that occurs in a document, exactly or with edits of up to a fifth of its characters."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
