@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from routeseq.llm import bpe, pii, toxicity, warc
 from routeseq.llm.decontamination import find_leaks
+from routeseq.llm.html_text import extract_text
+from routeseq.llm.licenses import find_licenses
 from routeseq.llm.near_duplicates import near_duplicates
 from routeseq.sources.paths import stored
 from routeseq.sources.readers import read_table
@@ -80,3 +82,14 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that occurs in a document, exactly or with edits of up to a fifth of its characters."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with how its wording differs from the usual one."""
+    return find_licenses(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    texts = extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
