@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql.types import StructType
 
 # Time columns: L<digits>_S<digits>_D<digits>, nothing else.
-DATE_PATTERN = r"^L(\d+)_S(\d+)_D(\d+)$"
+DATE_PATTERN = r"L([0-9]+)_S([0-9]+)_D([0-9]+)"
 # Measurement and category columns: L<digits>_S<digits>_F<digits>.
-FEATURE_PATTERN = r"^L(\d+)_S(\d+)_F(\d+)$"
+FEATURE_PATTERN = r"L([0-9]+)_S([0-9]+)_F([0-9]+)"
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ def coord_columns(schema: StructType, pattern: str = DATE_PATTERN) -> list[Coord
     rx = re.compile(pattern)
     out: list[CoordColumn] = []
     for field in schema.fields:
-        m = rx.match(field.name)
+        m = rx.fullmatch(field.name)
         if m is None:
             continue
         out.append(CoordColumn(field.name, int(m.group(1)), int(m.group(2)), len(out)))

@@ -36,9 +36,7 @@ def sequence_length(length_orig: Column, T: int = DEFAULT_T) -> tuple[Column, Co
 def clip_pad(arr: Column, T: int, pad) -> Column:
     """Cut an array to its first T elements and pad it on the right to T."""
     T = check_length(T)
-    head = F.slice(arr, 1, T)
-    fill = F.greatest(F.lit(T) - F.size(head), F.lit(0))
-    return F.concat(head, F.array_repeat(F.lit(pad), fill))
+    return F.slice(F.concat(arr, F.array_repeat(F.lit(pad), T)), 1, T)
 
 
 def padding_mask(length: Column, T: int = DEFAULT_T) -> Column:

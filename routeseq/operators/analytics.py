@@ -261,6 +261,8 @@ def station_flow_stationary(
         power = squared
         if moved is None or moved <= tolerance:
             break
+    else:
+        raise RuntimeError(f"the chain did not settle within {squarings} squarings")
     dist = (
         start.select(F.col("j").alias("i"), F.col("p").alias("p0"))
         .join(power, "i")

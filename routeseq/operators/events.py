@@ -150,9 +150,13 @@ def first_events(events: DataFrame, T: int = DEFAULT_T) -> DataFrame:
 
     ``row_number() <= T`` lets Spark cut every unit to T rows on the map side
     before the shuffle (a partial window group limit), so a unit with millions
-    of rows sends at most T per map task.
+    of rows sends at most T per map task.  Spark does so up to a T of its
+    ``windowGroupLimitThreshold``; beyond that the balanced ranking is used.
     """
     T = check_length(T)
+    limit = int(events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if T > limit:
+        return rank_events(events.select(*EVENT_COLUMNS)).where(F.col("rank") <= T).select(*EVENT_COLUMNS, "rank")
     ranked = events.select(*EVENT_COLUMNS, F.row_number().over(_unit_window()).cast("int").alias("rank"))
     return ranked.where(F.col("rank") <= T)
 

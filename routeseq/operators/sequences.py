@@ -56,12 +56,8 @@ def _lists(sorted_events: Column, has_dt: bool, has_hour: bool, minutes_per_tick
     else:
         # Gaps from consecutive ticks of the ordered list; 0.0 for the first.
         ticks = F.transform(sorted_events, lambda e: e["tick"])
-        dt = F.transform(
-            ticks,
-            lambda t, i: F.when(i == 0, F.lit(0.0)).otherwise(
-                ((t - F.element_at(ticks, F.greatest(i, F.lit(1)))) * F.lit(minutes_per_tick)).cast("double")
-            ),
-        )
+        before = F.slice(F.concat(F.slice(ticks, 1, 1), ticks), F.lit(1), F.size(ticks))
+        dt = F.zip_with(ticks, before, lambda t, b: ((t - b) * F.lit(minutes_per_tick)).cast("double"))
     if has_hour:
         hour = F.transform(sorted_events, lambda e: e["hour"])
     else:

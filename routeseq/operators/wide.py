@@ -74,7 +74,7 @@ def tick_sql(name: str, data_type) -> str:
 
 def _valid(v: str) -> str:
     """SQL predicate: the double ``v`` is a tick (finite, whole, fits in 64 bits)."""
-    return f"({v} IS NOT NULL AND NOT isnan({v}) AND abs({v}) < 9.2e18 AND {v} = rint({v}))"
+    return f"({v} IS NOT NULL AND NOT isnan({v}) AND {v} >= -9223372036854775808D AND {v} < 9223372036854775808D AND {v} = rint({v}))"
 
 
 def _literal_array(values: list[int]) -> str:
@@ -95,10 +95,11 @@ def _values(wide: DataFrame, cols: list[CoordColumn]) -> str:
     return "array(" + ", ".join(f"TRY_CAST({quote(c.name)} AS {cast})" for c in cols) + ")"
 
 
-def _positions(values: str, n: int, integral: bool = False) -> str:
-    """SQL text of the 0-based positions of ``values`` (length ``n``) that hold ticks."""
-    test = f"{values}[i] IS NOT NULL" if integral else _valid(f"{values}[i]")
-    return f"filter(sequence(0, {n - 1}), i -> {test})"
+def _positions(values: str, integral: bool = False) -> str:
+    """SQL text of the 0-based positions of ``values`` that hold ticks."""
+    # The array is the function's argument: inside a lambda it could be built anew for every cell.
+    test = "v IS NOT NULL" if integral else _valid("v")
+    return f"filter(transform({values}, (v, i) -> CASE WHEN {test} THEN i END), i -> i IS NOT NULL)"
 
 
 def _is_integral(wide: DataFrame, cols: list[CoordColumn]) -> bool:
@@ -134,7 +135,7 @@ def _add_keys(wide: DataFrame, cols: list[CoordColumn], keep: list[str]) -> Data
         return wide.selectExpr(*keep, *_NO_KEYS)
     staged = wide.selectExpr(*keep, f"{_values(wide, cols)} AS __v")
     staged = staged.selectExpr(
-        "*", f"{_positions('__v', len(cols), _is_integral(wide, cols))} AS __p"
+        "*", f"{_positions('__v', _is_integral(wide, cols))} AS __p"
     )
     kept = [f.name for f in staged.schema.fields if f.name not in ("__v", "__p")]
     return staged.selectExpr(*[quote(k) for k in kept], *[f"{e} AS {k}" for k, e in _key_sql("__p", cols).items()])
@@ -225,7 +226,7 @@ def merge_route_keys(wide_dates: DataFrame, group_size: int = 200, pattern: str
             parts.append("named_struct('line_key', CAST(NULL AS INT), 'station_first', CAST(NULL AS INT), "
                          "'station_last', CAST(NULL AS INT), 'n_events', 0)")
             continue
-        p = _positions(f"__g{i}", len(g), _is_integral(wide_dates, g))
+        p = _positions(f"__g{i}", _is_integral(wide_dates, g))
         parts.append("named_struct(" + ", ".join(f"'{k}', {e}" for k, e in _key_sql(p, g).items()) + ")")
     staged = wide_dates.selectExpr(
         quote(ID), *[f"{_values(wide_dates, g)} AS __g{i}" for i, g in enumerate(groups) if g]
@@ -249,7 +250,7 @@ def tick_span(
             "CAST(NULL AS DOUBLE) AS span_min",
         )
     staged = wide_dates.selectExpr(quote(ID), f"{_values(wide_dates, cols)} AS __v")
-    p = _positions("__v", len(cols), _is_integral(wide_dates, cols))
+    p = _positions("__v", _is_integral(wide_dates, cols))
     ticks = staged.selectExpr(quote(ID), f"transform({p}, i -> CAST(__v[i] AS BIGINT)) AS t")
     return ticks.selectExpr(
         quote(ID), "array_min(t) AS first_tick", "array_max(t) AS last_tick",
@@ -263,7 +264,7 @@ def wide_event_total(wide_dates: DataFrame, pattern: str = DATE_PATTERN) -> Data
     if not cols:
         return wide_dates.agg(F.lit(0).cast("long").alias("events"))
     staged = wide_dates.selectExpr(f"{_values(wide_dates, cols)} AS __v")
-    n = F.expr(f"size({_positions('__v', len(cols), _is_integral(wide_dates, cols))})")
+    n = F.expr(f"size({_positions('__v', _is_integral(wide_dates, cols))})")
     return staged.agg(F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("events"))
 
 

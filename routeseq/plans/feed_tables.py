@@ -8,7 +8,7 @@ only each unit's first T events use the map-side row-number limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routeseq.functions import ticks as tk
@@ -295,3 +295,69 @@ FROM ranked GROUP BY Id
 PADDING_MASK_SQL = FEED_RANKED_CTE + """
 SELECT Id, list_resize(list_resize([1], least(count(*), 128), 1), 128, 0) AS mask FROM usable GROUP BY Id
 """
+
+
+def station_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long units spend at each station between their first and last feed event there, in minutes.
+
+    Quantiles are exact: the least dwell that the wanted share of units does not exceed.
+    """
+    stays = filter_rows(spark, data_dir).groupBy(ID, "line", "station").agg((F.max("tick") - F.min("tick")).alias("ticks"))
+    # Dwells are whole ticks, so a station has few different ones however many units pass it.
+    sizes = stays.groupBy("line", "station", "ticks").agg(F.count("*").alias("n"))
+    station = Window.partitionBy("line", "station")
+    ranked = sizes.withColumns({"upto": F.sum("n").over(station.orderBy("ticks")), "units": F.sum("n").over(station)})
+
+    def quantile(percent: int):
+        reached = F.col("upto") * 100 >= F.col("units") * percent
+        return (F.min(F.when(reached, F.col("ticks"))) * MINUTES_PER_TICK).cast("double").alias(f"q{percent}_min")
+
+    return ranked.groupBy("line", "station").agg(
+        F.sum("n").alias("units"),
+        (F.sum(F.col("ticks") * F.col("n")) * MINUTES_PER_TICK / F.sum("n")).alias("mean_min"),
+        *(quantile(p) for p in (50, 90, 99)),
+        (F.max("ticks") * MINUTES_PER_TICK).cast("double").alias("max_min"),
+    )
+
+
+STATION_DWELL_TIMES_SQL = """
+WITH stays AS (
+  SELECT Id, line, station, (max(tick) - min(tick)) * 6 AS dwell FROM event_feed
+  WHERE line IS NOT NULL AND station IS NOT NULL AND tick IS NOT NULL GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY line, station ORDER BY dwell) AS place, count(*) OVER (PARTITION BY line, station) AS n FROM stays
+)
+SELECT line, station, count(*) AS units, avg(dwell) AS mean_min,
+       CAST(min(dwell) FILTER (WHERE place * 100 >= 50 * n) AS DOUBLE) AS q50_min,
+       CAST(min(dwell) FILTER (WHERE place * 100 >= 90 * n) AS DOUBLE) AS q90_min,
+       CAST(min(dwell) FILTER (WHERE place * 100 >= 99 * n) AS DOUBLE) AS q99_min,
+       CAST(max(dwell) AS DOUBLE) AS max_min
+FROM placed GROUP BY line, station
+"""
+
+
+def feed_vs_export_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit, the events that feed and time export share and those that only one of them has."""
+    feed = filter_rows(spark, data_dir).groupBy(*ev.EVENT_COLUMNS).agg(F.lit(1).alias("fed"), F.lit(0).alias("exported"))
+    export = wide.melt_events(read_table(spark, data_dir, "train_date")).select(*ev.EVENT_COLUMNS, F.lit(0).alias("fed"), F.lit(1).alias("exported"))
+    events = feed.unionByName(export).groupBy(*ev.EVENT_COLUMNS).agg(F.max("fed").alias("fed"), F.sum("exported").alias("exported"))
+    return events.groupBy(ID).agg(
+        F.sum(F.when(F.col("fed") == 1, F.col("exported")).otherwise(0)).alias("matched"),
+        F.count_if((F.col("fed") == 1) & (F.col("exported") == 0)).alias("feed_only"),
+        F.sum(F.when(F.col("fed") == 0, F.col("exported")).otherwise(0)).alias("export_only"),
+    )
+
+
+FEED_VS_EXPORT_AGREEMENT_SQL = DATE_EVENTS_CTE + """,
+fed AS (
+  SELECT DISTINCT Id, line, station, tick, col_ordinal FROM event_feed
+  WHERE line IS NOT NULL AND station IS NOT NULL AND tick IS NOT NULL
+)
+SELECT coalesce(f.Id, e.Id) AS Id,
+       count(*) FILTER (WHERE f.Id IS NOT NULL AND e.Id IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE e.Id IS NULL) AS feed_only,
+       count(*) FILTER (WHERE f.Id IS NULL) AS export_only
+FROM fed f FULL JOIN events e
+  ON f.Id = e.Id AND f.line = e.line AND f.station = e.station AND f.tick = e.tick AND f.col_ordinal = e.col_ordinal
+GROUP BY 1
+"""

@@ -6,18 +6,21 @@ it.  A rerun replaces every output with the same rows.  ``sequences_from_wide``
 chains the four jobs and records each finished job, so a stopped run resumes
 at the first unfinished one.
 
-The caller owns the session and names every path; nothing is collected to the
-driver except the names of finished jobs.
+The caller owns the session and names every path; only the names of finished
+jobs and checksums of the inputs come to the driver.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from routeseq.functions.sql import quote
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.functions.tokens import DEFAULT_T, check_length
 from routeseq.operators import events as ev
@@ -241,21 +244,30 @@ def feed_sequences(
     )
 
 
-_DONE_SCHEMA = StructType([StructField("job", StringType(), False)])
+_DONE_SCHEMA = "attempt int, settings string, job string"
+CHAIN = ["ingest_lake", "build_event_log", "enrich_events", "pack_sequences"]
 
 
-def _finished_jobs(spark: SparkSession, state_path: str) -> set[str]:
-    try:
-        rows = spark.read.schema(_DONE_SCHEMA).parquet(state_path).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return set()
-        raise
-    return {r.job for r in rows}
+def _settings(exports: dict[str, DataFrame], **parameters) -> str:
+    """What a run depends on: its parameters, and row count and checksum of each input table."""
+    sums = {}
+    for name, export in sorted(exports.items()):
+        row = F.pmod(F.xxhash64(*(F.col(quote(c)) for c in export.columns)), F.lit(1 << 31))
+        sums[name] = [*export.agg(F.count(F.lit(1)), F.sum(row)).first(), export.schema.simpleString()]
+    return hashlib.sha256(json.dumps([sums, parameters], sort_keys=True, default=str).encode()).hexdigest()
 
 
-def _mark_finished(spark: SparkSession, state_path: str, job: str) -> None:
-    spark.createDataFrame([(job,)], _DONE_SCHEMA).coalesce(1).write.mode("append").parquet(state_path)
+def _last_attempt(spark: SparkSession, state_path: str, settings: str) -> tuple[int, set[str]]:
+    """Number and finished jobs of the attempt to go on with: the last one if it stopped early with equal settings, else a new one."""
+    try:
+        rows = spark.read.schema(_DONE_SCHEMA).parquet(state_path).collect()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 1, set()
+    last = max((r.attempt for r in rows), default=0)
+    done = {r.job for r in rows if r.attempt == last and r.settings == settings}
+    return (last, done) if done and done != set(CHAIN) else (last + 1, set())
 
 
 @dataclass
@@ -270,7 +282,7 @@ class SequenceRun:
 
 def sequences_from_wide(
     spark: SparkSession,
-    exports: dict[str, DataFrame],
+    exports: dict[str, DataFrame] | str,
     out_dir: str,
     T: int = DEFAULT_T,
     minutes_per_tick: int = MINUTES_PER_TICK,
@@ -280,11 +292,14 @@ def sequences_from_wide(
 ) -> SequenceRun:
     """Ingest, event log, enrichment and packing in order, each reading what the last wrote.
 
-    Labels come back from the keyed measurement table in the lake.  With
-    ``restart``, jobs recorded as finished in ``{out_dir}/_jobs`` are skipped,
-    so a stopped run resumes at the first unfinished job; ``restart=False``
-    runs every job again (each overwrites its output).
+    ``exports`` holds the three tables, or names the folder of their Parquet
+    tables.  Labels come back from the keyed measurement table in the lake.
+    With ``restart``, a run that stopped early is resumed at its first
+    unfinished job, provided that inputs and parameters are the same; anything
+    else runs every job again (each overwrites its output).
     """
+    if isinstance(exports, str):
+        exports = load_exports(spark, exports)
     T = check_length(T)
     m = check_minutes_per_tick(minutes_per_tick)
     out = out_dir.rstrip("/")
@@ -297,26 +312,33 @@ def sequences_from_wide(
         "sequences": f"{out}/seq/sequences_T{T}",
     }
     state = f"{out}/_jobs"
-    done = _finished_jobs(spark, state) if restart else set()
+    settings = _settings(exports, T=T, minutes_per_tick=m, options=options, partitions=partitions)
+    attempt, done = _last_attempt(spark, state, settings)
+    if not restart and done:
+        attempt, done = attempt + 1, set()
+
+    def mark_finished(job: str) -> None:
+        spark.createDataFrame([(attempt, settings, job)], _DONE_SCHEMA).coalesce(1).write.mode("append").parquet(state)
+
     checks: dict[str, DataFrame] = {}
 
     if "ingest_lake" not in done:
         res = ingest_lake(spark, exports, paths["lake"], paths["null_report"], paths["metrics"], options)
         checks.update(res.checks)
-        _mark_finished(spark, state, "ingest_lake")
+        mark_finished("ingest_lake")
     if "build_event_log" not in done:
         res = build_event_log(spark, exports["train_date"], paths["events_long"], partitions)
         checks.update(res.checks)
-        _mark_finished(spark, state, "build_event_log")
+        mark_finished("build_event_log")
     if "enrich_events" not in done:
         res = enrich_events(spark, paths["events_long"], paths["events_long_enriched"], m, partitions)
         checks.update(res.checks)
-        _mark_finished(spark, state, "enrich_events")
+        mark_finished("enrich_events")
     if "pack_sequences" not in done:
         labels = readers.scan_lake(spark, lake_path(paths["lake"], "train_numeric", options.fmt), options.fmt)
         res = pack_sequences(spark, paths["events_long_enriched"], labels, paths["sequences"], T, m, partitions)
         checks.update(res.checks)
-        _mark_finished(spark, state, "pack_sequences")
+        mark_finished("pack_sequences")
 
     sequences = spark.read.parquet(paths["sequences"])
     # Checks of skipped jobs are recomputed from their stored outputs.

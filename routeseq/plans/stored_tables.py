@@ -159,7 +159,7 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     writers.append_run_metrics(
         writers.run_metrics_rows(spark, "routeseq_ingest", "env_ingest", params, counts), out
     )
-    return spark.read.parquet(out)
+    return writers.read_run_metrics(spark, out)
 
 
 def _stored_keyed(spark: SparkSession, data_dir: str, name: str, label: str) -> str:

@@ -8,7 +8,9 @@ returns a lazy DataFrame.  None of them writes anything.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from routeseq.functions import ticks
 from routeseq.operators import analytics as an
 from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
@@ -273,3 +275,19 @@ SELECT 'train_numeric' AS dataset, CAST(count(*) AS BIGINT) AS rows FROM train_n
 UNION ALL SELECT 'train_categorical', CAST(count(*) AS BIGINT) FROM train_categorical
 UNION ALL SELECT 'train_date', CAST(count(*) AS BIGINT) FROM train_date
 """
+
+
+def line_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units entering and leaving each line per relative day of the time export."""
+    spans = wide.melt_events(read_table(spark, data_dir, "train_date")).groupBy("Id", "line").agg(F.min("tick").alias("first"), F.max("tick").alias("last"))
+    # Position 0 is the tick of entry, position 1 that of leaving.
+    moves = spans.select("line", F.posexplode(F.array("first", "last")).alias("way", "tick"))
+    day = (ticks.minutes(F.col("tick")) / 1440).cast("long")
+    return moves.groupBy("line", day.alias("day")).agg(F.count_if(F.col("way") == 0).alias("entered"), F.count_if(F.col("way") == 1).alias("left"))
+
+
+LINE_THROUGHPUT_SQL = DATE_EVENTS_CTE + """,
+spans AS (SELECT Id, line, min(tick) AS a, max(tick) AS b FROM events GROUP BY Id, line),
+moves AS (SELECT line, trunc(a * 6 / 1440) AS day, 1 AS e, 0 AS l FROM spans UNION ALL SELECT line, trunc(b * 6 / 1440), 0, 1 FROM spans)
+SELECT line, CAST(day AS BIGINT) AS day, CAST(sum(e) AS BIGINT) AS entered, CAST(sum(l) AS BIGINT) AS "left" FROM moves GROUP BY line, day
+"""

@@ -24,7 +24,8 @@ LAKE_KEYS = ["line_key", "station_last"]
 DOMAIN_TYPES: dict[str, DataType] = {
     "numeric": DoubleType(),
     "categorical": StringType(),
-    "date": LongType(),
+    # Exports write whole ticks as 59 or 59.0; what is no whole number is told apart later.
+    "date": DoubleType(),
 }
 
 
@@ -48,15 +49,18 @@ def wide_schema(columns: list[str], domain: str) -> StructType:
     return StructType(fields)
 
 
-def scan_wide_csv(spark: SparkSession, path: str, domain: str, multi_line: bool = True) -> DataFrame:
+def scan_wide_csv(spark: SparkSession, path: str, domain: str, multi_line: bool | None = None) -> DataFrame:
     """Typed scan of a wide CSV export with a header.
 
     Spark reads the header (quoted names and a byte-order mark included), the
     types come from the domain rather than from the values, and bad or empty
     cells become NULL while the row is kept.  Quoted cells may hold commas,
     doubled quotes and line breaks; ``multi_line`` allows the latter at the
-    cost of reading each file in one task (many files still read in parallel).
+    cost of reading each file in one task.  By default only category exports,
+    which hold text, are read so.
     """
+    if multi_line is None:
+        multi_line = domain == "categorical"
     options = {
         "header": "true",
         "multiLine": str(multi_line).lower(),

@@ -126,5 +126,16 @@ def run_metrics_rows(
 
 
 def append_run_metrics(metrics: DataFrame, path: str) -> None:
-    """Append metric rows to the metrics table; earlier runs stay."""
-    metrics.coalesce(1).write.mode("append").parquet(path)
+    """Add a run's metric rows to the metrics table; rows of the same experiment and run are replaced, others stay."""
+    (
+        metrics.coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("experiment", "run")
+        .parquet(path)
+    )
+
+
+def read_run_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics table with its columns in their usual order."""
+    return spark.read.schema(METRICS_SCHEMA).parquet(path).select(*METRICS_SCHEMA.names)

@@ -14,6 +14,9 @@ from .compare import assert_same, duck
 from .conftest import data_dir
 
 CASES = {
+    "line_throughput": (wt.line_throughput, wt.LINE_THROUGHPUT_SQL),
+    "station_dwell_times": (ft.station_dwell_times, ft.STATION_DWELL_TIMES_SQL),
+    "feed_vs_export_agreement": (ft.feed_vs_export_agreement, ft.FEED_VS_EXPORT_AGREEMENT_SQL),
     "column_catalog": (wt.column_catalog, wt.COLUMN_CATALOG_SQL),
     "fill_categorical": (wt.fill_categorical, wt.FILL_CATEGORICAL_SQL),
     "route_keys": (wt.route_keys, wt.ROUTE_KEYS_SQL),
