@@ -14,7 +14,7 @@ through others, form a class.
    the most common in its lists.  A large group of near copies so costs about one
    comparison per document.  Documents of lists that still hold several classes are listed
    once more, now under the rarest values of their whole sets, and compared where their
-   classes differ.
+   classes differ; long lists in blocks, which give a row for each link and not for each pair.
 4. The sketch of the union, made of the two sketches, estimates the similarity; pairs
    well below the limit are dropped.  All others are confirmed on the full sets.
 
@@ -38,6 +38,9 @@ from routeseq.sources.paths import stored
 
 SKETCH = 32
 MISS = 1e-6
+#: Lists of up to so many documents are compared pair by pair, longer ones in blocks of so many.
+SHORT_LIST = 16
+BLOCK = 500
 
 
 def least_shared(similarity: float, size: int = SKETCH) -> int:
@@ -112,6 +115,43 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -
     return stored(add_columns(both, "linked boolean", make).filter("linked").select("a", "b"), "links")
 
 
+def links_of_long_lists(left: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents of one list that are in different classes, without a row for every pair.
+
+    A list is cut into blocks, and a task holds two of them.  It marks which document has which value in a matrix, whose
+    product with itself is the number of shared values of every pair.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    dealt = left.select("value", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("value", "id", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    percent = round(similarity * 100)
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, classes = (table.column(c).to_numpy() for c in ("id", "component"))
+        sketches = table.column("sketch").combine_chunks()
+        sizes = sketches.value_lengths().to_numpy().astype(np.int64)
+        _, value, count = np.unique(sketches.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        document = np.repeat(np.arange(len(ids)), sizes)
+        common = count[value] > 1
+        place = (np.cumsum(count > 1) - 1)[value[common]]
+        document, shared = document[common], np.zeros((len(ids), len(ids)), dtype=np.float32)
+        order = np.argsort(place, kind="stable")
+        document, place = document[order], place[order]
+        for first in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+            a, b = np.searchsorted(place, [first, first + 4096])
+            has = np.zeros((len(ids), 4096), dtype=np.float32)
+            has[document[a:b], place[a:b] - first] = 1
+            shared += has @ has.T
+        linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
+        a, b = np.nonzero(linked & (classes[:, None] != classes[None, :]) & (ids[:, None] < ids[None, :]))
+        # One link between two classes joins them as well as many do.
+        _, one = np.unique(np.stack([classes[a], classes[b]]), axis=1, return_index=True)
+        return pa.table({"a": pa.array(ids[a[one]], pa.int64()), "b": pa.array(ids[b[one]], pa.int64())})
+
+    return dealt.join(sets.select("id", "sketch"), "id").groupBy("value", "one", "two").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key of the document's class, for every row of ``docs``.
 
@@ -145,10 +185,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high and n > 2")
     unsure = placed.join(open_lists.select("value"), "value", "left_semi").select("id", "component").distinct()
     sets_left = stored(sketches(slim.join(unsure, "id"), width, size=None).drop("text", "digest"), "whole_sets")
-    left = rare_values(sets_left, whole).join(sets_left.select("id", "component"), "id")
-    a, b = left.select("value", F.col("id").alias("a"), F.col("component").alias("ca")), left.select("value", F.col("id").alias("b"), F.col("component").alias("cb"))
+    listed = stored(rare_values(sets_left, whole).join(sets_left.select("id", "component"), "id").select("value", "id", "component"), "lists")
+    sizes = listed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+    left = listed.join(sizes.select("value", "n"), "value")
+    short = left.filter(F.col("n") <= SHORT_LIST)
+    a, b = short.select("value", F.col("id").alias("a"), F.col("component").alias("ca")), short.select("value", F.col("id").alias("b"), F.col("component").alias("cb"))
     rest = a.join(b, "value").filter("a < b and ca <> cb").select("a", "b")
     more = confirm(candidates(rest), slim, width, similarity)
+    more = more.unionByName(stored(links_of_long_lists(left.filter(F.col("n") > SHORT_LIST), sets_left, similarity), "links"))
     classes = connected_components(links.unionByName(more))
 
     of_set = representatives.join(classes, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
