@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Texts are worked on in runs of about this many bytes, which bounds a task's memory; a longer text is a run of its own.
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18
+
+#: Rows that a task works on and hands back at once.
+SLICE_ROWS = 1_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
@@ -67,7 +70,7 @@ def runs(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range; equal ranges have equal hashes."""
-    size = 1 << max(20, int(len(data)).bit_length())
+    size = 1 << max(18, int(len(data)).bit_length())
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_byte_values()[data] * up[: len(data)], out=sums[1:])
@@ -145,6 +148,8 @@ def add_columns(df: DataFrame, added: str, make: Callable[[pa.RecordBatch], list
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in places), *make(batch)], names=names)
+            for first in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(first, SLICE_ROWS)
+                yield pa.RecordBatch.from_arrays([*(part.column(i) for i in places), *make(part)], names=names)
 
     return df.mapInArrow(run, StructType([*kept, *fresh]))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from routeseq.llm.arrays import add_columns, as_lists, gather, range_hashes, runs
 
 #: A task forgets its word table when it holds this many words, which bounds memory; they are then encoded again.
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
 
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 
