@@ -45,12 +45,12 @@ def minutes(tick: Column, minutes_per_tick: int = MINUTES_PER_TICK) -> Column:
 
 def tick_hour(tick: Column, minutes_per_tick: int = MINUTES_PER_TICK) -> Column:
     """Hour of the relative day: ``(tick * m div 60) % 24``; tick -15 gives -1."""
-    return ((minutes(tick, minutes_per_tick) / 60).cast("long") % 24).cast("int")
+    return (F.call_function("div", minutes(tick, minutes_per_tick), F.lit(60)) % 24).cast("int")
 
 
 def tick_day_of_week(tick: Column, minutes_per_tick: int = MINUTES_PER_TICK) -> Column:
     """Relative day of the week: ``(tick * m div 1440) % 7``; not a calendar weekday."""
-    return ((minutes(tick, minutes_per_tick) / 1440).cast("long") % 7).cast("int")
+    return (F.call_function("div", minutes(tick, minutes_per_tick), F.lit(1440)) % 7).cast("int")
 
 
 def work_shift(hour: Column) -> Column:

@@ -180,9 +180,16 @@ def rework_revisits(ranked: DataFrame) -> DataFrame:
 EXIT_STATE = -1
 
 
+def station_flows(ranked: DataFrame) -> DataFrame:
+    """Moves counted per (from_token, to_token); a unit's first event comes from nowhere, so its from_token is NULL."""
+    return ranked.groupBy(
+        station_token(F.col("prev_line"), F.col("prev_station")).alias("from_token"),
+        station_token(F.col("line"), F.col("station")).alias("to_token"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
 def station_flow_stationary(
-    pairs: DataFrame,
-    entries: DataFrame,
+    flows: DataFrame,
     work_dir: str,
     squarings: int = 40,
     tolerance: float = 1e-12,
@@ -191,11 +198,10 @@ def station_flow_stationary(
     """Long-run share of flow at each station of the feed's transition chain.
 
     The chain moves from a station to the next one a unit visits, with
-    probabilities from the counted transitions (``pairs``: ``from_token``,
-    ``to_token``).  A unit that leaves the line, at a station with no outgoing
-    moves, passes through a virtual exit state that sends a new unit to a
-    station drawn from the first stations of all units (``entries``:
-    ``token``, ``units``).  With the chain made lazy (``(P + I) / 2``: same
+    probabilities from the counted moves (``flows``, see :func:`station_flows`).
+    A unit that leaves the line, at a station with no outgoing moves, passes
+    through a virtual exit state that sends a new unit to a station drawn from
+    the first stations of all units.  With the chain made lazy (``(P + I) / 2``: same
     stationary law, never periodic), the entry distribution is pushed through
     ``P`` raised to a power of two by repeated squaring, until no entry of
     the power moves by more than ``tolerance`` (at most ``squarings`` times,
@@ -204,20 +210,28 @@ def station_flow_stationary(
     then the exit state is dropped and the shares renormalised.
 
     The state space is the set of stations, fixed by the line layout, so each
-    squaring joins two small tables.  Each power is written below ``work_dir``
+    squaring joins two small tables.  The flows are stored first, so the feed
+    is ranked once.  Each power is written below ``work_dir``
     (a fresh folder on shared storage) and read back: that cuts the lineage
     and resets the size estimates, which would otherwise square with every
     self-join.
     """
-    spark = pairs.sparkSession
-    counts = pairs.groupBy("from_token", "to_token").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    spark = flows.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = f"{work_dir.rstrip('/')}/{name}"
+        # All these tables have one row per pair of stations at most: one small file.
+        df.coalesce(1).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    flows = stored(flows, "flows")
     w_from = Window.partitionBy("from_token")
-    moves = counts.select(
+    moves = flows.where(F.col("from_token").isNotNull()).select(
         F.col("from_token").alias("i"),
         F.col("to_token").alias("j"),
         (F.col("n") / F.sum("n").over(w_from)).alias("p"),
     )
-    start = entries.select(F.col("token").alias("j"), F.col("units").cast("double").alias("w"))
+    start = flows.where(F.col("from_token").isNull()).select(F.col("to_token").alias("j"), F.col("n").alias("w"))
     start = start.select("j", (F.col("w") / F.sum("w").over(Window.partitionBy())).alias("p"))
     states = (
         moves.select(F.col("i").alias("s"))
@@ -237,18 +251,11 @@ def station_flow_stationary(
         .agg(F.sum("p").alias("p"))
     )
 
-    def stored(df: DataFrame, step: int) -> DataFrame:
-        path = f"{work_dir.rstrip('/')}/power_{step}"
-        # A power has one row per pair of stations: one small file.
-        df.coalesce(1).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    power = stored(lazy, 0)
-    start = stored(start, -1)
+    power = stored(lazy, "power_0")
     for step in range(1, squarings + 1):
         a = power.select("i", F.col("j").alias("k"), F.col("p").alias("pa"))
         b = power.select(F.col("i").alias("k"), "j", F.col("p").alias("pb"))
-        squared = stored(a.join(b, "k").groupBy("i", "j").agg(F.sum(F.col("pa") * F.col("pb")).alias("p")), step)
+        squared = stored(a.join(b, "k").groupBy("i", "j").agg(F.sum(F.col("pa") * F.col("pb")).alias("p")), f"power_{step}")
         if step <= unchecked:
             power = squared
             continue

@@ -42,10 +42,11 @@ def unit_measurements(numeric: DataFrame, pattern: str = FEATURE_PATTERN) -> tup
 
 
 def sequence_features(sequences: DataFrame, stations: list[int]) -> tuple[DataFrame, list[str]]:
-    """Per sequence: length features, gap features and a visit flag per station token."""
+    """Per labelled sequence: its ``Response``, length features, gap features and a visit flag per station token."""
     visited = [f"CAST(array_contains(slice(tokens, 1, length), {int(s)}) AS DOUBLE) AS s{int(s)}" for s in stations]
     out = sequences.selectExpr(
         quote(ID),
+        "Response",
         "CAST(length_orig AS DOUBLE) AS f_len",
         "CAST(truncated AS DOUBLE) AS f_trunc",
         "aggregate(slice(dt, 1, length), 0.0D, (a, x) -> a + x) AS f_dt_sum",
@@ -76,12 +77,7 @@ def train_and_score(
     spark = sequences.sparkSession
     seq_f, seq_cols = sequence_features(sequences, stations)
     meas, meas_cols = unit_measurements(numeric)
-    data = (
-        seq_f.join(sequences.select(ID, "Response"), ID)
-        .join(meas, ID, "left")
-        .fillna(0.0, subset=meas_cols)
-        .withColumn("is_holdout", holdout)
-    )
+    data = seq_f.join(meas, ID, "left").fillna(0.0, subset=meas_cols).withColumn("is_holdout", holdout)
     path = f"{work_dir.rstrip('/')}/features"
     data.write.mode("overwrite").parquet(path)
     data = spark.read.parquet(path)

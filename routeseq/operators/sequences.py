@@ -104,24 +104,31 @@ def pack_sequences(
     else:
         agg = events.groupBy(ID).agg(head.alias("ev")).join(counts.select(ID, "length_orig"), ID)
     ordered = F.slice(F.array_sort(F.col("ev")), 1, T)
-    lists = _lists(F.col("ev_sorted"), has_dt, has_hour, m)
+    heads = agg.select(ID, F.col("length_orig").cast("long").alias("length_orig"), ordered.alias("ev"))
+    return pack_heads(heads, _lists(F.col("ev"), has_dt, has_hour, m), T)
+
+
+def pack_heads(heads: DataFrame, lists: dict[str, Column], T: int) -> DataFrame:
+    """Sequences from ``Id``, ``length_orig`` and the ordered ``tokens``, ``dt`` and ``hour`` lists of the first T events."""
     length, truncated = sequence_length(F.col("length_orig"), T)
-    return (
-        agg.select(ID, F.col("length_orig").cast("long").alias("length_orig"), ordered.alias("ev_sorted"))
-        .select(
-            ID,
-            "length_orig",
-            length.alias("length"),
-            truncated.alias("truncated"),
-            clip_pad(lists["tokens"], T, 0).alias("tokens"),
-            clip_pad(lists["dt"], T, 0.0).alias("dt"),
-            clip_pad(lists["hour"], T, 0).alias("hour"),
-            padding_mask(length, T).alias("mask"),
-            path_id(lists["tokens"], T).alias("path_id"),
-        )
+    return heads.select(
+        ID,
+        "length_orig",
+        length.alias("length"),
+        truncated.alias("truncated"),
+        clip_pad(lists["tokens"], T, 0).alias("tokens"),
+        clip_pad(lists["dt"], T, 0.0).alias("dt"),
+        clip_pad(lists["hour"], T, 0).alias("hour"),
+        padding_mask(length, T).alias("mask"),
+        path_id(lists["tokens"], T).alias("path_id"),
     )
 
 
+def pack_ticks(heads: DataFrame, T: int = DEFAULT_T, minutes_per_tick: int = MINUTES_PER_TICK) -> DataFrame:
+    """Sequences from ``Id``, ``length_orig`` and ``ev``, each unit's first T events in order (structs with ``token`` and ``tick``)."""
+    return pack_heads(heads, _lists(F.col("ev"), False, False, check_minutes_per_tick(minutes_per_tick)), check_length(T))
+
+
 def dedupe_labels(numeric: DataFrame) -> DataFrame:
     """One label per unit: the greatest non-null ``Response``, so 0 and 1 give 1."""
     return numeric.groupBy(ID).agg(F.max("Response").cast("int").alias("Response"))

@@ -58,5 +58,20 @@ def keyed_exports(exports: dict[str, DataFrame], fill: str = "UNK") -> dict[str,
 
 
 def ingest_null_report(exports: dict[str, DataFrame], fill: str = "UNK") -> DataFrame:
-    """The null report ingest writes: profiles of the three keyed tables."""
-    return q.null_report(keyed_exports(exports, fill))
+    """The null report ingest writes: profiles of the three keyed tables.
+
+    The time export has one row per unit, so joining its keys adds no rows.
+    Measurements and categories are therefore counted where they are scanned,
+    and only unit numbers meet the keys.
+    """
+    keys = wide.route_keys(exports["train_date"])
+    tables = {
+        "train_numeric": exports["train_numeric"],
+        "train_categorical": wide.fill_categorical(exports["train_categorical"], fill),
+        "train_date": wide.with_route_keys(exports["train_date"]),
+    }
+    report = q.null_report(tables)
+    for name in ("train_numeric", "train_categorical"):
+        keyed = exports[name].select(ID).join(keys, ID, "left").select(*wide.KEY_COLUMNS)
+        report = report.unionByName(q.null_profile(keyed, name))
+    return report

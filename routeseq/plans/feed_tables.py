@@ -104,23 +104,11 @@ def first_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return head.select(ID, "rank", "line", "station", "tick")
 
 
-def _head_lists(spark: SparkSession, data_dir: str, T: int = DEFAULT_T) -> DataFrame:
-    """Per unit: event count, and its first T events ordered by rank."""
-    usable = filter_rows(spark, data_dir)
-    head = ev.first_events(usable, T)
-    counts = usable.groupBy(ID).agg(F.count(F.lit(1)).alias("length_orig"))
-    lists = head.groupBy(ID).agg(
-        F.array_sort(F.collect_list(F.struct("rank", tok.station_token(F.col("line"), F.col("station")).alias("token"))))
-        .alias("ev")
-    )
-    return lists.join(counts, ID).select(
-        ID, "length_orig", F.transform(F.col("ev"), lambda e: e["token"]).alias("tokens")
-    )
-
-
 def clip_pad(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unit's first 128 feed tokens, padded with zeros to 128."""
-    return _head_lists(spark, data_dir).select(ID, tok.clip_pad(F.col("tokens"), DEFAULT_T, 0).alias("tokens"))
+    event = F.struct("rank", tok.station_token(F.col("line"), F.col("station")).alias("token"))
+    lists = ev.first_events(filter_rows(spark, data_dir), DEFAULT_T).groupBy(ID).agg(F.array_sort(F.collect_list(event)).alias("ev"))
+    return lists.select(ID, tok.clip_pad(F.col("ev.token"), DEFAULT_T, 0).alias("tokens"))
 
 
 def sequence_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,15 +141,7 @@ def rework_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_flow_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-run share of flow per station of the feed's transition chain."""
-    ranked = _ranked(spark, data_dir)
-    pairs = an.transitions(ranked)
-    entries = (
-        ranked.where(F.col("rank") == 1)
-        .select(tok.station_token(F.col("line"), F.col("station")).alias("token"))
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("units"))
-    )
-    return an.station_flow_stationary(pairs, entries, fresh_dir(spark, "station_flow"))
+    return an.station_flow_stationary(an.station_flows(_ranked(spark, data_dir)), fresh_dir(spark, "station_flow"))
 
 
 def feed_sequences_lazy(spark: SparkSession, data_dir: str, T: int = DEFAULT_T) -> DataFrame:

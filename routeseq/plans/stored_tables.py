@@ -16,7 +16,6 @@ from routeseq.operators import analytics as an
 from routeseq.operators import classifier as clf
 from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
-from routeseq.operators import wide
 from routeseq.plans import chains, jobs
 from routeseq.plans.wide_tables import DATE_EVENTS_CTE
 from routeseq.sources import readers, writers
@@ -152,9 +151,10 @@ def write_csv_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append one ingest run's parameters and keyed-table row counts; the stored rows."""
+    """Append one ingest run's parameters and row counts; the stored rows."""
     out = f"{fresh_dir(spark, 'run_metrics')}/metrics"
-    counts = q.row_counts(chains.keyed_exports(_exports(spark, data_dir)))
+    # Keying adds no rows: the time export has one row per unit.
+    counts = q.row_counts(_exports(spark, data_dir))
     params = {"format": "parquet", "compression": "zstd", "shuffle_partitions": "256", "categorical_fill": "UNK"}
     writers.append_run_metrics(
         writers.run_metrics_rows(spark, "routeseq_ingest", "env_ingest", params, counts), out
@@ -216,15 +216,21 @@ def collect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sq.collect_sequences(chains.enriched_log(_dates(spark, data_dir)))
 
 
-def path_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route fingerprint of each unit's first 128 stations."""
+def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit: its least line and the route fingerprint of its first 128 stations."""
     log = chains.event_log(_dates(spark, data_dir))
     head = log.groupBy(ID).agg(
+        F.min("line").alias("line_key"),
         F.array_sort(
             F.collect_list(F.when(F.col("rank") <= T, F.struct("rank", station_token(F.col("line"), F.col("station")).alias("t"))))
-        ).alias("ev")
+        ).alias("ev"),
     )
-    return head.select(ID, path_id_col(F.transform(F.col("ev"), lambda e: e["t"]), T).alias("path_id"))
+    return head.select(ID, "line_key", path_id_col(F.transform(F.col("ev"), lambda e: e["t"]), T).alias("path_id"))
+
+
+def path_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route fingerprint of each unit's first 128 stations."""
+    return _paths(spark, data_dir).select(ID, "path_id")
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,9 +257,7 @@ def shift_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct route fingerprints per line_key (HyperLogLog++, 1% standard error)."""
-    dates = _dates(spark, data_dir)
-    packed = chains.sequences(dates, None).join(wide.route_keys(dates), ID)
-    return packed.groupBy("line_key").agg(
+    return _paths(spark, data_dir).groupBy("line_key").agg(
         F.count(F.lit(1)).cast("long").alias("sequences"),
         F.approx_count_distinct("path_id", 0.01).cast("double").alias("est_paths"),
     )

@@ -121,14 +121,9 @@ def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of each keyed table ingest stores: the export joined to the time export's keys."""
-    keys = wide.route_keys(_dates(spark, data_dir))
-    tables = {
-        "train_numeric": read_table(spark, data_dir, "train_numeric"),
-        "train_categorical": fill_categorical(spark, data_dir),
-        "train_date": _dates(spark, data_dir),
-    }
-    return q.row_counts({n: df.join(keys, "Id", "left") for n, df in tables.items()})
+    """Rows of each keyed table ingest stores: those of the exports, since the time export has one row per unit."""
+    names = ("train_numeric", "train_categorical", "train_date")
+    return q.row_counts({n: read_table(spark, data_dir, n) for n in names})
 
 
 # ---- the same results stated in DuckDB SQL over views named after the tables ----------

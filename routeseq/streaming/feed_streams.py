@@ -6,42 +6,28 @@ query counts events, another counts distinct units after dropping repeated
 
 ``stream_feed_sequences`` maintains each unit's packed sequence as rows
 arrive, late rows included.  Only the unit's event count and its T earliest
-events can ever matter for the packed arrays, so that is all the state holds
-per unit: bounded however many rows a unit has.  Before the shuffle to the
-state, each input partition already cuts every unit to its T earliest rows
-plus a count, so a unit with a large share of the feed sends at most T + 1
-rows per partition and batch.  Updated sequences are appended to an upsert
-log with their batch id; :func:`read_upserted` gives the latest row per unit.
+events can ever matter for the packed arrays, so that is all that is kept per
+unit, however many rows it has.  Each task cuts a unit to T rows and a count
+before the shuffle.  A batch rewrites the table of units, so its cost grows
+with their number: give a large plant few, large batches.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
-from routeseq.functions.tokens import DEFAULT_T, TOKEN_STRIDE, check_length
+from routeseq.functions.tokens import DEFAULT_T, check_length, station_token
 from routeseq.operators import events as ev
+from routeseq.operators.sequences import pack_ticks
 from routeseq.plans.feed_tables import FEED_SEQUENCES_SQL
 from routeseq.sources.paths import fresh_dir
 from routeseq.streaming.wide_streams import table_stream
 
 ID = "Id"
 
-PARTIAL_SCHEMA = "Id long, line int, station int, tick long, col_ordinal int, n long"
-STATE_SCHEMA = "n long, tick array<long>, line array<int>, station array<int>, col_ordinal array<int>"
-SEQUENCE_SCHEMA = (
-    "Id long, length_orig long, length int, truncated int, tokens array<int>, dt array<double>, "
-    "hour array<int>, mask array<int>, path_id string"
-)
-
 
 def start_station_counts(
     feed_stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
@@ -70,16 +56,16 @@ def start_station_counts(
 
 
 def read_station_counts(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest stored totals of both station-count queries, joined per station."""
-
-    def latest(name: str) -> DataFrame:
-        stored = spark.read.parquet(f"{out_path}/{name}")
-        last = stored.agg(F.max("batch_id").alias("batch_id"))
-        return stored.join(last, "batch_id").drop("batch_id")
+    """Both station-count queries' totals at the newest batch that both have stored, joined per station.
 
+    Both queries read the same source in the same batches, so totals of one batch belong together.
+    """
+    events, units = (spark.read.parquet(f"{out_path}/{name}") for name in ("events", "units"))
+    shared = events.select("batch_id").distinct().join(units.select("batch_id").distinct(), "batch_id", "left_semi")
+    last = shared.agg(F.max("batch_id").alias("batch_id"))
     return (
-        latest("events")
-        .join(latest("units"), ["line", "station"], "full")
+        events.join(last, "batch_id").drop("batch_id")
+        .join(units.join(last, "batch_id").drop("batch_id"), ["line", "station"], "full")
         .select(
             "line",
             "station",
@@ -89,80 +75,30 @@ def read_station_counts(spark: SparkSession, out_path: str) -> DataFrame:
     )
 
 
-def _earliest(pdf: pd.DataFrame, T: int) -> pd.DataFrame:
-    order = np.lexsort((pdf["col_ordinal"].to_numpy(), pdf["station"].to_numpy(), pdf["line"].to_numpy(),
-                        pdf["tick"].to_numpy()))
-    return pdf.iloc[order[:T]]
-
-
-def partial_heads(T: int):
-    """Per input batch: each unit's T earliest rows (``n = 0``) and one count row (``n``)."""
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.sort_values(["Id", "tick", "line", "station", "col_ordinal"], kind="stable")
-            heads = pdf.groupby("Id", sort=False).head(T).assign(n=0)
-            counts = pdf.groupby("Id", sort=False).size().rename("n").reset_index()
-            counts = counts.assign(line=None, station=None, tick=None, col_ordinal=None)
-            yield pd.concat([heads, counts[heads.columns]], ignore_index=True)
-
-    return cut
-
-
-def _trunc_div(a: np.ndarray, b: int) -> np.ndarray:
-    return np.sign(a) * (np.abs(a) // b)
-
-
-def _trunc_mod(a: np.ndarray, b: int) -> np.ndarray:
-    return np.sign(a) * (np.abs(a) % b)
-
-
-def pack_row(unit: int, n: int, tick, line, station, T: int, m: int) -> dict:
-    """One packed sequence from a unit's count and its (already earliest, ordered) events."""
-    tick = np.asarray(tick, dtype=np.int64)
-    tokens = (np.asarray(line, dtype=np.int64) * TOKEN_STRIDE + np.asarray(station, dtype=np.int64)).astype(np.int64)
-    length = min(n, T)
-    dt = np.zeros(len(tick), dtype=np.float64)
-    if len(tick) > 1:
-        dt[1:] = (tick[1:] - tick[:-1]) * m
-    hour = _trunc_mod(_trunc_div(tick * m, 60), 24)
-    pad = T - length
-    return {
-        "Id": unit,
-        "length_orig": int(n),
-        "length": int(length),
-        "truncated": int(n > T),
-        "tokens": [int(x) for x in tokens] + [0] * pad,
-        "dt": [float(x) for x in dt] + [0.0] * pad,
-        "hour": [int(x) for x in hour] + [0] * pad,
-        "mask": [1] * length + [0] * pad,
-        "path_id": hashlib.sha256("-".join(str(int(x)) for x in tokens).encode()).hexdigest(),
-    }
-
-
-def sequence_state(T: int, m: int):
-    """State function: fold new partial rows into (count, T earliest events) and emit the packed row."""
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            n, tick, line, station, ords = state.get
-            held = pd.DataFrame({"tick": tick, "line": line, "station": station, "col_ordinal": ords})
-        else:
-            n, held = 0, pd.DataFrame({"tick": [], "line": [], "station": [], "col_ordinal": []})
-        held = held.astype({"tick": "int64", "line": "int64", "station": "int64", "col_ordinal": "int64"})
-        for pdf in batches:
-            n += int(pdf["n"].sum())
-            rows = pdf[pdf["n"] == 0][["tick", "line", "station", "col_ordinal"]].astype("int64")
-            held = _earliest(pd.concat([held, rows], ignore_index=True), T)
-        held = _earliest(held, T)
-        state.update((n, held["tick"].tolist(), held["line"].tolist(), held["station"].tolist(),
-                      held["col_ordinal"].tolist()))
-        row = pack_row(int(key[0]), n, held["tick"], held["line"], held["station"], T, m)
-        yield pd.DataFrame([row])
-
-    return update
+def merge_heads(batch: DataFrame, held: DataFrame | None, T: int) -> DataFrame:
+    """Per unit of a batch of events and of the ``held`` heads: its event count ``n`` and its T earliest events ``head``."""
+    event = F.struct("tick", "line", "station", "col_ordinal")
+    heads = ev.first_events(batch, T).groupBy(ID).agg(F.lit(0).cast("long").alias("n"), F.collect_list(event).alias("head"))
+    counts = batch.groupBy(ID).agg(F.count(F.lit(1)).alias("n"))
+    parts = heads.unionByName(counts, allowMissingColumns=True)
+    if held is not None:
+        parts = parts.unionByName(held)
+    merged = parts.groupBy(ID).agg(F.sum("n").alias("n"), F.flatten(F.collect_list("head")).alias("head"))
+    return merged.select(ID, "n", F.slice(F.array_sort("head"), 1, T).alias("head"))
+
+
+def upsert_sequences(batch: DataFrame, batch_id: int, out_path: str, heads_path: str, T: int, minutes_per_tick: int) -> None:
+    """Merge one batch of usable events into the heads and replace the table of sequences at ``out_path``.
+
+    Heads alternate between two folders: a batch reads what the one before it left and writes the other,
+    so a batch that is repeated after a stop starts from the same heads and gives the same rows.
+    """
+    spark = batch.sparkSession
+    held = spark.read.parquet(f"{heads_path}/{(batch_id - 1) % 2}") if batch_id else None
+    merge_heads(batch, held, T).write.mode("overwrite").parquet(f"{heads_path}/{batch_id % 2}")
+    token = F.transform("head", lambda e: F.struct(station_token(e["line"], e["station"]).alias("token"), e["tick"].alias("tick")))
+    heads = spark.read.parquet(f"{heads_path}/{batch_id % 2}").select(ID, F.col("n").alias("length_orig"), token.alias("ev"))
+    pack_ticks(heads, T, minutes_per_tick).write.mode("overwrite").parquet(out_path)
 
 
 def start_feed_sequences(
@@ -173,30 +109,18 @@ def start_feed_sequences(
     minutes_per_tick: int = MINUTES_PER_TICK,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Maintain each unit's packed sequence; updates go to an upsert log at ``out_path``."""
+    """Maintain the table of packed sequences at ``out_path``: one row per unit after every batch."""
     T = check_length(T)
     m = check_minutes_per_tick(minutes_per_tick)
-    usable = ev.usable_events(feed_stream).select(*ev.EVENT_COLUMNS)
-    partial = usable.mapInPandas(partial_heads(T), PARTIAL_SCHEMA)
-    packed = partial.groupBy(ID).applyInPandasWithState(
-        sequence_state(T, m), SEQUENCE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
+        upsert_sequences(batch, batch_id, out_path, f"{checkpoint}/heads", T, m)
 
-    writer = packed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
+    usable = ev.usable_events(feed_stream).select(*ev.EVENT_COLUMNS)
+    writer = usable.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_upserted(spark: SparkSession, out_path: str) -> DataFrame:
-    """The latest row per unit of an upsert log (a replayed batch's copies are identical)."""
-    log = spark.read.parquet(out_path)
-    cols = [c for c in log.columns if c not in (ID, "batch_id")]
-    latest = log.groupBy(ID).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("row"))
-    return latest.select(ID, *[F.col(f"row.{c}").alias(c) for c in cols])
-
-
 def stream_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into per-station counts; the totals after all rows arrived."""
     out = fresh_dir(spark, "stream_station_counts")
@@ -209,7 +133,7 @@ def stream_feed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into upserted per-unit sequences; the table after all rows arrived."""
     out = fresh_dir(spark, "stream_feed_sequences")
     start_feed_sequences(table_stream(spark, data_dir, "event_feed"), f"{out}/sequences", f"{out}/_checkpoint").awaitTermination()
-    return read_upserted(spark, f"{out}/sequences")
+    return spark.read.parquet(f"{out}/sequences")
 
 
 # ---- final result stated in DuckDB SQL over views named after the tables ---------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from routeseq.operators import classifier as clf
 from routeseq.operators import sequences as sq
-from routeseq.plans import chains, feed_tables, stored_tables
+from routeseq.plans import chains, feed_tables, stored_tables, wide_tables
 
 from .conftest import data_dir
 
@@ -41,6 +41,15 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark):
     assert "ReadSchema: struct<Id:bigint,line:int,station:int,tick:bigint>" in plan
 
 
+def test_reports_and_lists_shuffle_no_wide_rows(spark):
+    d = data_dir("sf0.001")
+    assert plan_of(feed_tables.clip_pad(spark, d)).count("FileScan parquet") == 1
+    assert plan_of(stored_tables.approx_distinct_paths(spark, d)).count("FileScan parquet") == 1
+    joins = [x for x in plan_of(stored_tables.sort_null_report(spark, d)).splitlines() if "Exchange hashpartitioning(Id" in x]
+    assert all("_F" not in x for x in joins)
+    assert "Join" not in plan_of(wide_tables.row_counts(spark, d))
+
+
 def test_distinct_paths_within_five_percent(spark):
     d = data_dir("sf0.01")
     est = {r.line_key: (r.sequences, r.est_paths) for r in stored_tables.approx_distinct_paths(spark, d).collect()}

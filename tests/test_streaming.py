@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from routeseq.operators import events as ev
 from routeseq.operators import quality as q
 from routeseq.operators import wide
@@ -76,7 +78,7 @@ def test_feed_streams_equal_batch_after_restart(spark, scratch):
     src = _split(spark, "event_feed", f"{scratch}/src", 4)
     _stop_after_first_batch(fs.start_feed_sequences(_stream(spark, src, src), f"{scratch}/seq", f"{scratch}/sc", trigger=FIRST))
     fs.start_feed_sequences(_stream(spark, src, src), f"{scratch}/seq", f"{scratch}/sc").awaitTermination()
-    got = fs.read_upserted(spark, f"{scratch}/seq")
+    got = spark.read.parquet(f"{scratch}/seq")
     want = feed_tables.feed_sequences_lazy(spark, data_dir("sf0.001")).drop("Response")
     assert _rows(got) == _rows(want)
 
@@ -85,9 +87,26 @@ def test_feed_streams_equal_batch_after_restart(spark, scratch):
         query.awaitTermination()
     counts = fs.read_station_counts(spark, f"{scratch}/c")
     usable = ev.usable_events(spark.read.parquet(src))
-    from pyspark.sql import functions as F
-
     want_counts = usable.groupBy("line", "station").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("Id").alias("units")
     )
     assert _rows(counts) == _rows(want_counts)
+
+
+def test_repeated_batch_changes_no_sequence(spark, scratch):
+    feed = ev.usable_events(spark.read.parquet(f"{data_dir('sf0.001')}/event_feed.parquet")).select(*ev.EVENT_COLUMNS)
+    parts = [feed.where(F.col("col_ordinal") % 3 == i) for i in range(3)]
+    for i in (0, 1, 1, 2, 2):
+        fs.upsert_sequences(parts[i], i, f"{scratch}/seq", f"{scratch}/heads", 128, 6)
+        got = spark.read.parquet(f"{scratch}/seq")
+        assert got.count() == got.select("Id").distinct().count()
+    assert _rows(got) == _rows(feed_tables.feed_sequences_lazy(spark, data_dir("sf0.001")).drop("Response"))
+
+
+def test_station_counts_come_from_one_batch(spark, scratch):
+    row = "line int, station int, {} long"
+    for name, batches in (("events", 3), ("units", 2)):
+        for b in range(batches):
+            totals = spark.createDataFrame([(0, 1, 10 * (b + 1))], row.format(name))
+            totals.write.parquet(f"{scratch}/c/{name}/batch_id={b}")
+    assert [tuple(r) for r in fs.read_station_counts(spark, f"{scratch}/c").collect()] == [(0, 1, 20, 20)]
