@@ -19,7 +19,7 @@ items leak nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -100,27 +100,29 @@ def build_index(items: list[tuple[int, str | None]]) -> Index:
     return Index(texts, ids, np.unique(hashes[all_starts]), walks)
 
 
-def edit_distance(item: str, text: str) -> tuple[int, int]:
-    """The least edit distance between ``item`` and any stretch of ``text``, and where that stretch ends.
+def distances(item: Sequence, text: Sequence) -> Iterator[int]:
+    """After each element of ``text``, the least edit distance between ``item`` and any stretch of ``text`` that ends there.
 
-    Myers' algorithm: one column of the table is two integers with a bit per character of ``item``.
+    Myers' algorithm: one column of the table is two integers with a bit per element of ``item``.
     """
-    masks: dict[str, int] = {}
+    masks: dict = {}
     for i, c in enumerate(item):
         masks[c] = masks.get(c, 0) | 1 << i
     full, top = (1 << len(item)) - 1, 1 << (len(item) - 1)
     up, down, distance = full, 0, len(item)
-    best = (distance, 0)
-    for j, c in enumerate(text, 1):
+    for c in text:
         same = masks.get(c, 0)
         d0 = ((((same & up) + up) ^ up) | same | down) & full
         plus, minus = down | (~(d0 | up) & full), up & d0
         distance += bool(plus & top) - bool(minus & top)
         plus, minus = plus << 1 & full, minus << 1 & full
         up, down = minus | (~(d0 | plus) & full), plus & d0
-        if distance < best[0]:
-            best = (distance, j)
-    return best
+        yield distance
+
+
+def edit_distance(item: str, text: str) -> tuple[int, int]:
+    """The least edit distance between ``item`` and any stretch of ``text``, and where that stretch ends."""
+    return min(((d, j) for j, d in enumerate(distances(item, text), 1)), default=(len(item), 0))
 
 
 def leaks_of_run(index: Index, data: np.ndarray, offsets: np.ndarray, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:

@@ -147,6 +147,38 @@ def test_license_notices(spark):
     assert found == {(3, 1, "Apache-2.0"), (4, 0, "GPL-2.0")}
 
 
+def test_license_notices_wrapped_commented_and_inline(spark):
+    apache = """# Copyright 2020 Somebody
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+"""
+    mit = """/*
+ * Permission is hereby granted, free of charge, to any person obtaining a copy
+ * of this software and associated documentation files (the "Software"), to deal
+ * in the Software without restriction, including without limitation the rights
+ * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+ * copies of the Software, and to permit persons to whom the Software is
+ * furnished to do so, subject to the following conditions:
+ */"""
+    free = "// This is free and unencumbered software released into the public\n// domain.\n"
+    inline = f"{' '.join(WORDS)} Released under the MIT License. {' '.join(WORDS)} It is licensed under CC BY-SA 4.0, {' '.join(WORDS)}"
+    texts = [apache, mit, free, inline, "Released under the BSD License.", "Released under the MIT License.\n" * 3]
+    found = licenses.find_licenses(docs_of(spark, texts)).collect()
+    assert sorted((r.doc_id, r.line_number, r.license) for r in found) == [
+        (0, 2, "Apache-2.0"),
+        (1, 1, "MIT"),
+        (2, 0, "Unlicense"),
+        (3, 0, "CC-BY-SA-4.0"),
+        (3, 0, "MIT"),
+        *((5, i, "MIT") for i in range(3)),
+    ]
+    assert {r.line for r in found if r.doc_id == 5} == {"Released under the MIT License."}
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs tokenizer files")
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
