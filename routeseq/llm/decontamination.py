@@ -45,7 +45,7 @@ class Index:
     texts: list[str]
     ids: list[int]
     starts: np.ndarray  # sorted hashes of all anchor words
-    walks: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]  # repetition, steps, keys, items, words before the anchor
+    walks: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]  # repetition, steps, keys, items, bytes before the anchor
 
 
 def plain(text: str | None) -> str:
@@ -85,7 +85,7 @@ def build_index(items: list[tuple[int, str | None]]) -> Index:
             size = 4
             while size * 2 <= n - a:
                 size *= 2
-            anchored.setdefault(size, []).append((k, a, place + a, place + n))
+            anchored.setdefault(size, []).append((k, int(starts[a]), place + a, place + n))
         place += n
     hashes = np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint64)
     walks = []
@@ -134,28 +134,41 @@ def leaks_of_run(index: Index, data: np.ndarray, offsets: np.ndarray, similarity
     at = np.flatnonzero(index.starts[near] == hashes)
     text = np.searchsorted(first, at, side="right") - 1
     until = first[text + 1]
+    # Where each word would start if single blanks parted all words.
+    plain_starts = np.cumsum(ends - starts + 1) - (ends - starts + 1)
     raw, found, tried = data.tobytes(), {}, set()
+
+    def around(word: int, t: int, before: int, after: int) -> tuple[str, str]:
+        """So many characters of text ``t`` before the start of a word and after it, without needless white space."""
+        # A character has at most four bytes; a longer word at either end is cut.
+        a = max(int(np.searchsorted(plain_starts, plain_starts[word] - 4 * before, side="right")) - 1, int(first[t]))
+        b = min(int(np.searchsorted(plain_starts, plain_starts[word] + 4 * after)), int(first[t + 1])) - 1
+        left = raw[max(int(starts[a]), int(ends[a]) - 4 * before) : int(starts[word])] if a < word else b""
+        right = raw[int(starts[word]) : min(int(ends[b]), int(starts[b]) + 4 * after)]
+        head = plain(left.decode("utf-8", "ignore"))
+        return (head + " ")[-before:] if head and before else "", plain(right.decode("utf-8", "ignore"))[:after]
+
     for repetition, steps, keys, items, before in index.walks:
         own = walk_keys(hashes, at, until, repetition, steps)
         low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
         for i in np.flatnonzero(high > low):
             for k in range(low[i], high[i]):
-                item, t = int(items[k]), int(text[i])
+                item, t, word = int(items[k]), int(text[i]), int(at[i])
                 target = index.texts[item]
-                begin = int(at[i] - before[k])
-                # Windows at almost the same place cover the same stretch.
-                if (place := (t, item, begin // 4)) in tried:
+                slack = int(len(target) * (1 - similarity)) + 1
+                # Edits move the item's start by less than slack, and places that count as one differ by less than that again.
+                if (place := (t, item, int(plain_starts[word] - before[k]) // slack)) in tried:
                     continue
                 tried.add(place)
-                slack = int(len(target) * (1 - similarity)) + 1
-                a = max(begin - slack // 2 - 4, int(first[t]))
-                start = int(starts[a])
-                stop = min(int(offsets[t + 1]), int(starts[at[i]]) + 4 * (len(target) + 2 * slack))
-                stretch = plain(raw[start:stop].decode("utf-8", "ignore"))[: 2 * len(target) + 8 * slack]
-                distance, _ = edit_distance(target, stretch)
+                lead = len(target.encode()[: before[k]].decode())
+                head, tail = around(word, t, lead + 2 * slack, len(target) - lead + 2 * slack)
+                distance, end = edit_distance(target, head + tail)
                 if distance <= (1 - similarity) * len(target) and distance < found.get((t, item), (1 << 60,))[0]:
-                    last = min(int(first[t + 1]) - 1, max(begin, int(first[t])) + target.count(" "))
-                    found[t, item] = (distance, int(starts[max(begin, int(first[t]))]), int(ends[last]))
+                    # The stretch's bytes, counted from the anchor.
+                    begin = plain_starts[word] - len(head.encode()) + len((head + tail)[: max(0, end - len(target))].encode())
+                    stop = plain_starts[word] - len(head.encode()) + len((head + tail)[:end].encode())
+                    a, b = (int(np.searchsorted(plain_starts, x, side="right")) - 1 for x in (begin, stop - 1))
+                    found[t, item] = (distance, int(starts[max(a, int(first[t]))]), int(ends[min(b, int(first[t + 1]) - 1)]))
     for (t, item), (distance, a, b) in sorted(found.items()):
         yield t, item, distance, a, b
 

@@ -66,6 +66,16 @@ def test_leaks_are_found_exact_and_edited(spark):
     assert decontamination.find_leaks(docs_of(spark, [item]), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_after_long_words(spark):
+    item = " ".join(f"{w}é" for w in WORDS[100:120])
+    long = " ".join(f"https://example.org/{'x' * n}" for n in range(40, 60))
+    texts = [f"{long} {item} {long}", f"{'A' * 100_000} {item}\n\n{'B' * 100_000}", f"{long}   {item.replace(' ', '  ' * 40)}"]
+    found = decontamination.find_leaks(docs_of(spark, texts), spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.distance) for r in found) == [(0, 0), (1, 0), (2, 0)]
+    for r in found:
+        assert " ".join(texts[r.doc_id].encode()[r.start : r.end].decode().split()) == item
+
+
 def test_conversations_fold_and_come_back(spark):
     tricky = "\\### a: </turn> #### \\\\"  # made up for the test
     events = [
