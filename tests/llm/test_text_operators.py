@@ -129,6 +129,16 @@ def test_personal_data_rules_and_redaction(spark):
     assert clean[2] == "é <email>, <ip> and 1.2.3.999 call <phone> card <card> or 4111 1111 1111 1112" and clean[0] is None
 
 
+def test_personal_data_that_the_rules_miss(spark):
+    # Made-up addresses and numbers for the test.
+    known = [f"Call +1 ({200 + i}) 555-{1000 + 7 * i} or write to user{i}@mail{i}.example.org today" for i in range(80)]
+    wrong = [f"On 2021-03-{i % 28 + 1:02} it was {i}.{i + 25} of {1000 + i} by host 10.{300 + i}.1.{i}, see someone@home" for i in range(80)]
+    missed = {"phone": "(415) 555-2671", "email": "jane.doe (at) example (dot) org"}
+    texts = [*known, *wrong, *(f"You reach us under {m} at any time" for m in missed.values())]
+    spans = pii.find_spans(docs_of(spark, texts)).filter("not rule").collect()
+    assert {(r.kind, texts[r.doc_id][r.start : r.end]) for r in spans} == set(missed.items())
+
+
 def test_archives_give_every_page_back(spark):
     pages = [(1, "http://www.b.org/x", "é\r\n\r\nWARC/1.1\r\n"), (2, "http://a.org", None), (3, None, ""), (4, "http://b.org/x", "same"), (9, "bad[url", "same")]
     captures = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("captured", F.lit("2024-01-01T00:00:00Z"))
