@@ -161,6 +161,13 @@ def test_page_text_without_what_the_site_repeats(spark):
     assert texts[3] == "Text number 3." and texts[90] == "A b cd e" and texts[91] == "" and texts[92].startswith("a < b")
 
 
+def test_article_sections_named_after_their_subject(spark):
+    page = """<article><h1 id="cookie-recipes">Title</h1><section id="related-work"><h2 id="search-algorithms">Search</h2><p>One</section>
+    <section id="login"><p class="social-effects">Two</section><div class="box comments">I agree</div><div id="sidebar">Links</div></article>"""
+    pages = spark.createDataFrame([(1, "http://h.org", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(pages).first().text == "Title Search One Two"
+
+
 def test_license_notices(spark):
     texts = [None, "", "I have a driving license and like it very much indeed.", "x\nLicensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 2."]
     found = {(r.doc_id, r.line_number, r.license) for r in licenses.find_licenses(docs_of(spark, texts)).collect()}
