@@ -161,6 +161,15 @@ def test_page_text_without_what_the_site_repeats(spark):
     assert texts[3] == "Text number 3." and texts[90] == "A b cd e" and texts[91] == "" and texts[92].startswith("a < b")
 
 
+def test_page_text_that_few_or_copied_pages_share(spark):
+    large = [(i, "http://large.org", f"<div>Our shop</div><div><h2>{'Summary' if i < 8 else f'Part {i}'}</h2><p>Text {i}</div>") for i in range(40)]
+    copied = [(100 + i, "http://copied.org", "<div><p>The same on all copies</div>") for i in range(8)]
+    pages = spark.createDataFrame(large + copied, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in html_text.extract_text(pages).collect()}
+    assert texts[3] == "Summary Text 3" and texts[30] == "Part 30 Text 30"
+    assert {texts[100 + i] for i in range(8)} == {"The same on all copies"}
+
+
 def test_article_sections_named_after_their_subject(spark):
     page = """<article><h1 id="cookie-recipes">Title</h1><section id="related-work"><h2 id="search-algorithms">Search</h2><p>One</section>
     <section id="login"><p class="social-effects">Two</section><div class="box comments">I agree</div><div id="sidebar">Links</div></article>"""
