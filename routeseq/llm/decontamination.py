@@ -10,7 +10,8 @@ its own and looks only at a few of its steps, and passages agree if they agree t
 Windows start at anchors, the longest words of an item, which are rare.  From each anchor a
 window runs to the item's end, so documents are read only where an anchor occurs.
 Candidates are confirmed by the exact edit distance between the whole item and the best
-matching stretch of the document around the window.
+matching stretch of the document around the window.  Items of up to three words are too
+short for a walk; their words are looked up as they are, without punctuation around them.
 
 A leak is a stretch of text that differs from an item by at most ``1 - similarity`` of the
 item's characters.  Case and the amount of white space don't count.  Null or empty texts and
@@ -28,12 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routeseq.llm.arrays import mix, runs, words
+from routeseq.llm.arrays import mix, range_hashes, runs, words
 
 REPETITIONS = 6
 SAMPLED = 3
 #: Short items have fewer anchors, or common words would be among them.
 ANCHORS = 8
+#: Items of at most so many words are looked up exactly.
+SHORT = 3
 #: Items are looked for in blocks of so many, so that what a task holds is bounded.
 ITEMS_PER_BLOCK = 20_000
 
@@ -46,6 +49,7 @@ class Index:
     ids: list[int]
     starts: np.ndarray  # sorted hashes of all anchor words
     walks: list[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]  # repetition, steps, keys, items, bytes before the anchor
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words, sorted keys of short items and the items
 
 
 def plain(text: str | None) -> str:
@@ -63,6 +67,28 @@ def walk_keys(hashes: np.ndarray, at: np.ndarray, until: np.ndarray, repetition:
     return keys
 
 
+_SIGN = np.zeros(256, dtype=bool)
+_SIGN[list(b"""!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~""")] = True
+
+
+def bare_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word without up to three signs of punctuation on either side."""
+    starts, ends = starts.copy(), ends.copy()
+    for _ in range(3):
+        starts += (starts < ends - 1) & _SIGN[data[starts]]
+        ends -= (starts < ends - 1) & _SIGN[data[ends - 1]]
+    return range_hashes(data, starts, ends)
+
+
+def phrase_keys(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A key for each run of ``size`` words."""
+    n = max(0, len(hashes) - size + 1)
+    keys = np.zeros(n, dtype=np.uint64)
+    for k in range(size):
+        keys = mix(keys + hashes[k : k + n] + np.uint64(k + 1))
+    return keys
+
+
 def sampled_steps(repetition: int, size: int) -> np.ndarray:
     """The steps that one repetition looks at in windows of ``size`` words, the first among them."""
     random = np.random.default_rng((repetition, size))
@@ -72,6 +98,7 @@ def sampled_steps(repetition: int, size: int) -> np.ndarray:
 def build_index(items: list[tuple[int, str | None]]) -> Index:
     texts, ids = [plain(t) for _, t in items], [i for i, _ in items]
     anchored: dict[int, list[tuple[int, int, int, int]]] = {}
+    phrases: dict[int, list[tuple[int, int]]] = {}
     parts, place = [], 0
     for k, text in enumerate(texts):
         data = np.frombuffer(text.encode(), dtype=np.uint8)
@@ -79,6 +106,8 @@ def build_index(items: list[tuple[int, str | None]]) -> Index:
         parts.append(hashes)
         # Anchors leave a window of at least a third of the item.
         n = len(hashes)
+        if 0 < n <= SHORT:
+            phrases.setdefault(n, []).append((int(phrase_keys(bare_hashes(data, starts, ends), n)[0]), k))
         inside = np.arange(max(1, n - max(4, n // 3))) if n else []
         longest = sorted(inside, key=lambda i: (starts[i] - ends[i], i))[: min(ANCHORS, 2 + n // 6)]
         for a in longest:
@@ -97,7 +126,8 @@ def build_index(items: list[tuple[int, str | None]]) -> Index:
             order = np.argsort(keys)
             walks.append((r, steps, keys[order], item[order], before[order]))
     all_starts = np.concatenate([np.array(f)[:, 2] for f in anchored.values()]) if anchored else np.zeros(0, dtype=np.int64)
-    return Index(texts, ids, np.unique(hashes[all_starts]), walks)
+    short = {n: (np.array([key for key, _ in sorted(p)], dtype=np.uint64), np.array([k for _, k in sorted(p)])) for n, p in phrases.items()}
+    return Index(texts, ids, np.unique(hashes[all_starts]), walks, short)
 
 
 def distances(item: Sequence, text: Sequence) -> Iterator[int]:
@@ -148,27 +178,41 @@ def leaks_of_run(index: Index, data: np.ndarray, offsets: np.ndarray, similarity
         head = plain(left.decode("utf-8", "ignore"))
         return (head + " ")[-before:] if head and before else "", plain(right.decode("utf-8", "ignore"))[:after]
 
-    for repetition, steps, keys, items, before in index.walks:
-        own = walk_keys(hashes, at, until, repetition, steps)
-        low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
-        for i in np.flatnonzero(high > low):
-            for k in range(low[i], high[i]):
-                item, t, word = int(items[k]), int(text[i]), int(at[i])
-                target = index.texts[item]
-                slack = int(len(target) * (1 - similarity)) + 1
-                # Edits move the item's start by less than slack, and places that count as one differ by less than that again.
-                if (place := (t, item, int(plain_starts[word] - before[k]) // slack)) in tried:
-                    continue
-                tried.add(place)
-                lead = len(target.encode()[: before[k]].decode())
-                head, tail = around(word, t, lead + 2 * slack, len(target) - lead + 2 * slack)
-                distance, end = edit_distance(target, head + tail)
-                if distance <= (1 - similarity) * len(target) and distance < found.get((t, item), (1 << 60,))[0]:
-                    # The stretch's bytes, counted from the anchor.
-                    begin = plain_starts[word] - len(head.encode()) + len((head + tail)[: max(0, end - len(target))].encode())
-                    stop = plain_starts[word] - len(head.encode()) + len((head + tail)[:end].encode())
-                    a, b = (int(np.searchsorted(plain_starts, x, side="right")) - 1 for x in (begin, stop - 1))
-                    found[t, item] = (distance, int(starts[max(a, int(first[t]))]), int(ends[min(b, int(first[t + 1]) - 1)]))
+    def proposed() -> Iterator[tuple[int, int, int, int]]:
+        """(word, text, item, bytes of the item before that word) where an item may be."""
+        for repetition, steps, keys, items, before in index.walks:
+            own = walk_keys(hashes, at, until, repetition, steps)
+            low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
+            for i in np.flatnonzero(high > low):
+                for k in range(low[i], high[i]):
+                    yield int(at[i]), int(text[i]), int(items[k]), int(before[k])
+        bare = bare_hashes(data, starts, ends) if index.short else hashes
+        for size, (keys, items) in index.short.items():
+            own = phrase_keys(bare, size)
+            low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, side="right")
+            for i in np.flatnonzero(high > low):
+                t = int(np.searchsorted(first, i, side="right")) - 1
+                if i + size <= first[t + 1]:
+                    for k in range(low[i], high[i]):
+                        yield int(i), t, int(items[k]), 0
+
+    for word, t, item, before in proposed():
+        target = index.texts[item]
+        slack = int(len(target) * (1 - similarity)) + 1
+        # Edits move the item's start by less than slack, and places that count as one differ by less than that again.
+        place = (t, item, int(plain_starts[word] - before) // slack)
+        if place in tried or found.get((t, item), (1,))[0] == 0:
+            continue
+        tried.add(place)
+        lead = len(target.encode()[: before].decode())
+        head, tail = around(word, t, lead + 2 * slack, len(target) - lead + 2 * slack)
+        distance, end = edit_distance(target, head + tail)
+        if distance <= (1 - similarity) * len(target) and distance < found.get((t, item), (1 << 60,))[0]:
+            # The stretch's bytes, counted from the anchor.
+            begin = plain_starts[word] - len(head.encode()) + len((head + tail)[: max(0, end - len(target))].encode())
+            stop = plain_starts[word] - len(head.encode()) + len((head + tail)[:end].encode())
+            a, b = (int(np.searchsorted(plain_starts, x, side="right")) - 1 for x in (begin, stop - 1))
+            found[t, item] = (distance, int(starts[max(a, int(first[t]))]), int(ends[min(b, int(first[t + 1]) - 1)]))
     for (t, item), (distance, a, b) in sorted(found.items()):
         yield t, item, distance, a, b
 

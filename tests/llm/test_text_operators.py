@@ -76,6 +76,14 @@ def test_leaks_are_found_after_long_words(spark):
         assert " ".join(texts[r.doc_id].encode()[r.start : r.end].decode().split()) == item
 
 
+def test_short_items_are_found_in_mid_text(spark):
+    items = spark.createDataFrame([(1, "Photosynthesis"), (2, "Blue whale."), (3, "Treaty of Utrecht")], "item_id int, text string")
+    around = " ".join(WORDS[:50])
+    texts = [f'{around} "photosynthesis", {around}', f"{around} the blue whale {around}", f"{around} (Treaty of\nUtrecht) {around}", f"{around} treaty of", f"utrecht {around}"]
+    found = decontamination.find_leaks(docs_of(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_conversations_fold_and_come_back(spark):
     tricky = "\\### a: </turn> #### \\\\"  # made up for the test
     events = [
