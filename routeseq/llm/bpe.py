@@ -108,8 +108,20 @@ class WordTable:
         kind = _classes()[points]
         if UNKNOWN in kind or any(s.encode() in raw for s in self.special):
             texts = [raw[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:])]
-            found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.concatenate(found), np.array([len(x) for x in found])
+            until = np.cumsum([0, *(len(t) for t in texts)])
+            unknown = np.diff(np.concatenate([[0], np.cumsum(kind == UNKNOWN)])[until]) > 0
+            whole = unknown | np.array([any(s in t for s in self.special) for t in texts])
+            # Only these texts need the tokenizer; the stretches of texts between them go by words.
+            if whole.any():
+                edges = [0, *(np.flatnonzero(whole[1:] != whole[:-1]) + 1).tolist(), len(texts)]
+                parts = []
+                for a, b in zip(edges[:-1], edges[1:]):
+                    if whole[a]:
+                        found = [np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(texts[a:b], add_special_tokens=False)]
+                        parts.append((np.concatenate(found), np.array([len(x) for x in found])))
+                    else:
+                        parts.append(self.encode_run(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
+                return np.concatenate([ids for ids, _ in parts]), np.concatenate([sizes for _, sizes in parts])
         if not len(points):
             return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets) - 1, dtype=np.int64)
         at = np.flatnonzero((data & 0xC0) != 0x80)  # the byte where each code point starts

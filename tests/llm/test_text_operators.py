@@ -37,6 +37,20 @@ def test_bpe_equals_the_tokenizers_library(spark):
     assert bpe.encode(docs_of(spark, texts).limit(0), path).count() == 0
 
 
+def test_bpe_uses_its_words_beside_special_tokens():
+    import pyarrow as pa
+
+    from routeseq.llm.arrays import runs
+
+    table = bpe.WordTable(corpus_tables.tokenizer_path())
+    texts = ["some plain words", "", "a<|endoftext|>b", "\u0378", "more plain words", "<|endof", "text|>"]
+    [(_, _, data, offsets)] = runs(pa.array(texts))
+    ids, sizes = table.encode_run(data, offsets)
+    expected = [table.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert ids.tolist() == sum(expected, []) and sizes.tolist() == [len(x) for x in expected]
+    assert table.used > 0
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = WORDS[:120]
     copies = [" ".join([*base[:k], f"new{k}", *base[k + 1 :]]) for k in range(10, 110, 5)]
