@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeseq.llm import bpe, pii, toxicity, warc
+from routeseq.llm import alignment, bpe, pii, toxicity, warc
 from routeseq.llm.decontamination import find_leaks
 from routeseq.llm.html_text import extract_text
 from routeseq.llm.licenses import find_licenses
@@ -93,3 +93,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     texts = extract_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the byte-level BPE and the sentencepiece tokens of every document, and count the linked pairs of ids."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align(docs, tokenizer_path(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
