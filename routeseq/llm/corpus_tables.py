@@ -12,6 +12,8 @@ from routeseq.llm.decontamination import find_leaks
 from routeseq.llm.html_text import extract_text
 from routeseq.llm.licenses import find_licenses
 from routeseq.llm.near_duplicates import near_duplicates
+from routeseq.llm.resampling import resample
+from routeseq.llm.url_rules import judge
 from routeseq.sources.paths import stored
 from routeseq.sources.readers import read_table
 
@@ -101,3 +103,18 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     aligned = alignment.align(docs, tokenizer_path(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return alignment.count_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark, and draw a tenth of those with 20 words or more."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), longest=1)
+
+
+#: Whole domains with the languages that are exceptions to them.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host and path of every page's address, the rule that decides on it and the verdict."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge(read_table(spark, data_dir, "pages"), rules)
