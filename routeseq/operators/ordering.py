@@ -19,7 +19,7 @@ from routeseq.sources.paths import stored
 _TASK_BITS = 33
 
 
-def _dealt(df: DataFrame, keys: list[str]) -> DataFrame:
+def in_ranges(df: DataFrame, keys: list[str]) -> DataFrame:
     """``df`` stored in ranges of ``keys``, with each row's range and place in it as ``_range`` and ``_place``."""
     ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
     at = stored(ordered, "ordered")
@@ -28,7 +28,7 @@ def _dealt(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def numbered(df: DataFrame, order: list[str], name: str = "place") -> DataFrame:
     """``df`` with its rows numbered 1..n by the columns ``order``, nulls first; equal rows follow each other in any order."""
-    dealt = _dealt(df, order)
+    dealt = in_ranges(df, order)
     sizes = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select("_range", F.coalesce(before, F.lit(0)).alias("_offset"))
@@ -37,18 +37,31 @@ def numbered(df: DataFrame, order: list[str], name: str = "place") -> DataFrame:
     return joined.withColumn(name, F.col("_offset") + F.col("_place") + 1).drop("_range", "_place", "_offset")
 
 
-def running_totals(df: DataFrame, group: list[str], order: list[str], sums: list[str]) -> DataFrame:
-    """``df`` with ``before_<c>`` for each column ``c`` of ``sums``: its total over the group's earlier rows, 0 for the first.
+def with_previous(dealt: DataFrame, group: list[str], values: list[str], name: str = "previous") -> DataFrame:
+    """A table of :func:`in_ranges` with the ``values`` of the group's row before each row, as a struct; null for the first."""
+    row = F.struct(*values)
+    lasts = dealt.groupBy(*group, "_range").agg(F.max_by(row, "_place").alias("_last"))
+    before = lasts.select(*group, "_range", F.lag("_last").over(Window.partitionBy(*group).orderBy("_range")).alias("_before"))
+    inner = dealt.withColumn(name, F.lag(row).over(Window.partitionBy(*group, "_range").orderBy("_place")))
+    # Only a range's first row looks beyond it.
+    return inner.join(before, [*group, "_range"]).withColumn(name, F.coalesce(name, "_before")).drop("_before")
 
-    ``group`` columns are never null.  Rows that are equal in ``order`` follow each other in any order, so add them up first
-    where that matters.
-    """
-    dealt = _dealt(df, [*group, *order])
+
+def with_totals(dealt: DataFrame, group: list[str], sums: list[str]) -> DataFrame:
+    """A table of :func:`in_ranges` with ``before_<c>`` for each column ``c`` of ``sums``: its total over the group's earlier rows."""
     parts = dealt.groupBy(*group, "_range").agg(*[F.sum(c).alias(f"_sum_{c}") for c in sums])
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select(*group, "_range", *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sums])
     within = Window.partitionBy(*group, "_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     inner = dealt.withColumns({f"before_{c}": F.coalesce(F.sum(c).over(within), F.lit(0)) for c in sums})
-    joined = inner.join(offsets, [*group, "_range"])
     totals = {f"before_{c}": F.col(f"before_{c}") + F.col(f"_offset_{c}") for c in sums}
-    return joined.withColumns(totals).drop("_range", "_place", *[f"_offset_{c}" for c in sums])
+    return inner.join(offsets, [*group, "_range"]).withColumns(totals).drop(*[f"_offset_{c}" for c in sums])
+
+
+def running_totals(df: DataFrame, group: list[str], order: list[str], sums: list[str]) -> DataFrame:
+    """``df`` with ``before_<c>`` for each column ``c`` of ``sums``: its total over the group's earlier rows, 0 for the first.
+
+    ``group`` columns are never null.  Rows that are equal in ``order`` follow each other in any order, so add them up first
+    where that matters.
+    """
+    return with_totals(in_ranges(df, [*group, *order]), group, sums).drop("_range", "_place")

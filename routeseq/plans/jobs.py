@@ -24,8 +24,10 @@ from routeseq.functions.sql import quote
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.functions.tokens import DEFAULT_T, check_length
 from routeseq.operators import events as ev
+from routeseq.operators import measurements as ms
 from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
+from routeseq.operators import visits as vs
 from routeseq.operators import wide
 from routeseq.sources import readers, writers
 
@@ -244,6 +246,34 @@ def feed_sequences(
     )
 
 
+def station_visits(spark: SparkSession, feed: DataFrame, out_path: str, minutes_per_tick: int = MINUTES_PER_TICK) -> JobResult:
+    """Condense a raw event feed into station visits and store them.
+
+    Rows are not dealt out by unit, so a unit measured around the clock doesn't end up in one file.
+    """
+    usable = ev.usable_events(feed)
+    vs.station_visits(usable, minutes_per_tick).write.mode("overwrite").parquet(out_path)
+    written = spark.read.parquet(out_path)
+    events = usable.agg(F.count(F.lit(1)).alias("expected")).join(written.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("found")))
+    return JobResult(output=written, checks={"check_visit_events": events})
+
+
+def fractional_event_log(spark: SparkSession, csv_path: str, out_path: str, partitions: int | None = 256) -> JobResult:
+    """Turn a raw time export, a CSV file with a header, into a stored event log that keeps fractional ticks.
+
+    Unlike :func:`build_event_log`, which reads whole ticks only, it loses no recorded time.  Fails when no column matches the time pattern.
+    """
+    dates = readers.scan_wide_csv(spark, csv_path, "date")
+    ms.fractional_events(dates, partitions).write.mode("overwrite").parquet(out_path)
+    return JobResult(output=spark.read.parquet(out_path))
+
+
+def timed_measurements(spark: SparkSession, numeric: DataFrame, dates: DataFrame, out_path: str, partitions: int | None = 256) -> JobResult:
+    """Store every measured value with the tick at which it was taken, each unit's values in one file."""
+    ms.timed_measurements(numeric, dates, partitions).write.mode("overwrite").parquet(out_path)
+    return JobResult(output=spark.read.parquet(out_path))
+
+
 _DONE_SCHEMA = "attempt int, settings string, job string"
 CHAIN = ["ingest_lake", "build_event_log", "enrich_events", "pack_sequences"]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from routeseq.plans import feed_tables as ft
+from routeseq.plans import line_tables as lt
 from routeseq.plans import stored_tables as st
 from routeseq.plans import wide_tables as wt
 from routeseq.streaming import feed_streams as fs
@@ -14,6 +15,14 @@ from .compare import assert_same, duck
 from .conftest import data_dir
 
 CASES = {
+    "station_visits": (lt.station_visits, lt.STATION_VISITS_SQL),
+    "station_visits_quality": (lt.station_visits_quality, lt.STATION_VISITS_QUALITY_SQL),
+    "units_in_progress": (lt.units_in_progress, lt.UNITS_IN_PROGRESS_SQL),
+    "timed_measurements": (lt.timed_measurements, lt.TIMED_MEASUREMENTS_SQL),
+    "out_of_control_days": (lt.out_of_control_days, lt.OUT_OF_CONTROL_DAYS_SQL),
+    "failure_drivers": (lt.failure_drivers, lt.FAILURE_DRIVERS_SQL),
+    "recent_failure_rate": (lt.recent_failure_rate, lt.RECENT_FAILURE_RATE_SQL),
+    "lead_time_survival": (lt.lead_time_survival, lt.LEAD_TIME_SURVIVAL_SQL),
     "line_throughput": (wt.line_throughput, wt.LINE_THROUGHPUT_SQL),
     "station_dwell_times": (ft.station_dwell_times, ft.STATION_DWELL_TIMES_SQL),
     "feed_vs_export_agreement": (ft.feed_vs_export_agreement, ft.FEED_VS_EXPORT_AGREEMENT_SQL),
