@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.operators.lookup import look_up
 from routeseq.operators.ordering import running_totals
 from routeseq.sources.paths import stored
@@ -18,13 +19,19 @@ ID = "Id"
 WEEK_OF_TICKS = 1_680
 
 
+def unit_spans(events: DataFrame) -> DataFrame:
+    """Per unit with an event: its first and last tick, and its route as in the route keys: least line and greatest station."""
+    return events.groupBy(ID).agg(
+        F.min("tick").alias("first_tick"), F.max("tick").alias("last_tick"), F.min("line").alias("line_key"), F.max("station").alias("station_last")
+    )
+
+
 def recent_failure_rate(spans: DataFrame, labels: DataFrame, trailing: int = WEEK_OF_TICKS) -> DataFrame:
     """The failure rate of the units that finished in the ``trailing`` ticks before each unit started.
 
-    ``spans`` has ``Id``, ``first_tick`` and ``last_tick``.  A unit counts from the tick after its last one, if it has a label.
-    Units without events have no row.  Every count is the difference of two running totals, so no unit meets another.
+    ``spans`` has ``Id``, ``first_tick`` and ``last_tick``.  A unit counts from the tick after its last one, if it has a label.  Every count is the difference of two running totals, so no unit meets another.
     """
-    units = stored(spans.filter("first_tick IS NOT NULL").join(labels.select(ID, "Response"), ID, "left").select(ID, "first_tick", "last_tick", "Response"), "units")
+    units = stored(spans.join(labels.select(ID, "Response"), ID, "left").select(ID, "first_tick", "last_tick", "Response"), "units")
     starts = units.select("first_tick").distinct()
     ends = units.filter("Response IS NOT NULL").select(F.col("last_tick").alias("tick"), F.lit(1).alias("finished"), F.col("Response").alias("failures"))
     # Both ends of each window are looked up, so they must have rows of their own.
@@ -42,14 +49,15 @@ def recent_failure_rate(spans: DataFrame, labels: DataFrame, trailing: int = WEE
     return found.select(ID, "first_tick", "finished", "failures", F.when(F.col("finished") > 0, F.col("failures") / F.col("finished")).alias("failure_rate"))
 
 
-def lead_time_survival(spans: DataFrame, keys: DataFrame, labels: DataFrame) -> DataFrame:
+def lead_time_survival(spans: DataFrame, labels: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK) -> DataFrame:
     """Per route and lead time at which a unit finished: the share of units that take longer, learned from unfinished ones too.
 
-    A unit without a label hasn't passed final inspection.  It was still open after its lead time, and counts as at risk up to there.
+    ``spans`` are the rows of :func:`unit_spans`.  A unit without a label hasn't passed final inspection.  It was still open after its lead time, and counts as at risk up to there.
     """
     route = ["line_key", "station_last"]
-    units = spans.filter("first_tick IS NOT NULL").join(keys.select(ID, *route), ID).join(labels.select(ID, "Response"), ID, "left")
-    leads = units.groupBy(*route, F.col("span_min").alias("lead_min")).agg(F.count(F.lit(1)).alias("units"), F.count("Response").alias("finished"))
+    lead = (F.col("last_tick") - F.col("first_tick")) * check_minutes_per_tick(minutes_per_tick)
+    units = spans.join(labels.select(ID, "Response"), ID, "left")
+    leads = units.groupBy(*route, lead.cast("double").alias("lead_min")).agg(F.count(F.lit(1)).alias("units"), F.count("Response").alias("finished"))
     # A route has no more lead times than the export spans ticks.
     longer = Window.partitionBy(*route).orderBy(F.desc("lead_min")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     up_to = Window.partitionBy(*route).orderBy("lead_min").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -22,7 +22,7 @@ def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wide.tick_span(read_table(spark, data_dir, "train_date"))
+    return oc.unit_spans(wide.melt_events(read_table(spark, data_dir, "train_date")))
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def recent_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_time_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the share of units still unfinished after each lead time."""
-    return oc.lead_time_survival(_spans(spark, data_dir), wide.route_keys(read_table(spark, data_dir, "train_date")), _labels(spark, data_dir))
+    return oc.lead_time_survival(_spans(spark, data_dir), _labels(spark, data_dir))
 
 
 # ---- the same results, stated in SQL -------------------------------------------------

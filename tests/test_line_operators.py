@@ -62,20 +62,19 @@ def test_stored_visits_hold_every_event(spark, scratch):
 def test_both_ends_of_the_trailing_window(spark):
     # Unit 9 starts at tick 100: with 10 trailing ticks, ticks 90 to 99 count.
     spans = spark.createDataFrame(
-        [(1, 0, 89), (2, 0, 90), (3, 0, 99), (4, 0, 100), (5, 0, 95), (9, 100, 300), (8, 100, 100), (7, None, None)], "Id long, first_tick long, last_tick long"
+        [(1, 0, 89), (2, 0, 90), (3, 0, 99), (4, 0, 100), (5, 0, 95), (9, 100, 300), (8, 100, 100)], "Id long, first_tick long, last_tick long"
     )
     labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 1), (5, None), (8, 1)], "Id long, Response int")
     got = {r.Id: (r.finished, r.failures, r.failure_rate) for r in oc.recent_failure_rate(spans, labels, trailing=10).collect()}
-    assert got[9] == got[8] == (2, 1, 0.5) and got[1] == (0, 0, None) and 7 not in got and len(got) == 7
+    assert got[9] == got[8] == (2, 1, 0.5) and got[1] == (0, 0, None) and len(got) == 7
 
 
 def test_survival_by_hand(spark):
     # Units finish after 6, 12 and 12 minutes; one is still open after 6 and one after 18.
     leads = [(1, 6.0, 1), (2, 12.0, 0), (3, 12.0, 1), (4, 6.0, None), (5, 18.0, None)]
-    spans = spark.createDataFrame([(i, 0, 0, m) for i, m, _ in leads], "Id long, first_tick long, last_tick long, span_min double")
-    keys = spark.createDataFrame([(i, 1, 7) for i, *_ in leads], "Id long, line_key int, station_last int")
+    spans = spark.createDataFrame([(i, 5, 5 + int(m / 6), 1, 7) for i, m, _ in leads], "Id long, first_tick long, last_tick long, line_key int, station_last int")
     labels = spark.createDataFrame([(i, r) for i, _, r in leads], "Id long, Response int")
-    got = [(r.lead_min, r.at_risk, r.finished, round(r.open_share, 12)) for r in oc.lead_time_survival(spans, keys, labels).orderBy("lead_min").collect()]
+    got = [(r.lead_min, r.at_risk, r.finished, round(r.open_share, 12)) for r in oc.lead_time_survival(spans, labels).orderBy("lead_min").collect()]
     assert got == [(6.0, 5, 1, 0.8), (12.0, 3, 2, round(0.8 / 3, 12))]
 
 
