@@ -41,6 +41,8 @@ MISS = 1e-6
 #: Lists of up to so many documents are compared pair by pair, longer ones in blocks of so many.
 SHORT_LIST = 16
 BLOCK = 500
+#: Long texts make smaller blocks: a task holds two blocks of about so many shingles each.
+BLOCK_SHINGLES = 400_000
 
 
 def least_shared(similarity: float, size: int = SKETCH) -> int:
@@ -121,7 +123,7 @@ def links_of_long_lists(left: DataFrame, sets: DataFrame, similarity: float) ->
     A list is cut into blocks, and a task holds two of them.  It marks which document has which value in a matrix, whose
     product with itself is the number of shared values of every pair.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("shingles") / BLOCK_SHINGLES)).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     dealt = left.select("value", "id", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     dealt = dealt.select("value", "id", "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
@@ -185,9 +187,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     open_lists = placed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high and n > 2")
     unsure = placed.join(open_lists.select("value"), "value", "left_semi").select("id", "component").distinct()
     sets_left = stored(sketches(slim.join(unsure, "id"), width, size=None).drop("text", "digest"), "whole_sets")
-    listed = stored(rare_values(sets_left, whole).join(sets_left.select("id", "component"), "id").select("value", "id", "component"), "lists")
-    sizes = listed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
-    left = listed.join(sizes.select("value", "n"), "value")
+    listed = stored(rare_values(sets_left, whole).join(sets_left.select("id", "component", "n_shingles"), "id").select("value", "id", "component", "n_shingles"), "lists")
+    sizes = listed.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    left = listed.join(sizes.filter("low < high").select("value", "n", "shingles"), "value")
     short = left.filter(F.col("n") <= SHORT_LIST)
     a, b = short.select("value", F.col("id").alias("a"), F.col("component").alias("ca")), short.select("value", F.col("id").alias("b"), F.col("component").alias("cb"))
     rest = a.join(b, "value").filter("a < b and ca <> cb").select("a", "b")

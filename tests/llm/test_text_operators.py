@@ -199,6 +199,45 @@ def test_article_sections_named_after_their_subject(spark):
     assert html_text.extract_text(pages).first().text == "Title Search One Two"
 
 
+def test_names_of_the_page_and_of_wrappers(spark):
+    page = '<html><body class="single no-sidebar"><div id="wrap"><nav>Menu</nav><div class="post"><p>Text {}</div></div></body></html>'
+    wrapped = page.replace('<div class="post"><p>Text {}</div>', "<article><p>Article {}</article>")
+    rows = [(i, "http://h.org", (page if i % 2 else wrapped).format(i)) for i in range(40)]
+    texts = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # What encloses an article recurs on every page, but the article stays.
+    assert texts == {i: f"{'Text' if i % 2 else 'Article'} {i}" for i in range(40)}
+
+
+def test_comments_and_notices_with_compound_names(spark):
+    page = """<article><p>One</p><div class="comment-list"><p>I agree</div><div id="cookieNotice">We use cookies</div><ul class="share-buttons"><li>Share</ul>
+    <div class="related-work">Two</div><section class="notice-periods">Three</section><div class="ad-slot__inner">Buy</div></article>"""
+    pages = spark.createDataFrame([(1, "http://h.org", page)], "page_id long, url string, html string")
+    assert html_text.extract_text(pages).first().text == "One Two Three"
+
+
+def test_own_columns_of_pages_and_documents_stay(spark):
+    names = ["host", "page", "key", "pieces", "template", "done", "body_hash"]
+    pages = spark.createDataFrame([(1, "http://h.org", "<p>Text", *names)], ["page_id", "url", "html", *names])
+    assert html_text.extract_text(pages).first().asDict() == {"page_id": 1, "url": "http://h.org", "text": "Text", **{n: n for n in names}}
+    # A made-up address for the test.
+    names = ["body", "spans", "document", "span_key", "kind", "start"]
+    docs = spark.createDataFrame([(1, "mail a.b@c.de", *names), (2, None, *names)], ["doc_id", "text", *names])
+    rows = [r.asDict() for r in pii.redact(docs).orderBy("doc_id").collect()]
+    assert rows == [{"doc_id": i, "text": t, **{n: n for n in names}} for i, t in ((1, "mail <email>"), (2, None))]
+    assert pii.redact(docs.limit(0)).count() == 0 and html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_long_lists_of_long_texts_are_compared_in_blocks(spark, monkeypatch):
+    from routeseq.llm import near_duplicates as nd
+
+    # Groups that share half of their words: lists stay open after the first comparison with a hub.
+    common = " ".join(WORDS[:100])
+    texts = [f"{common} {' '.join(f'g{g}w{i}' for i in range(90))} {' '.join(f'm{m}{g}x{i}' for i in range(4))}" for g in range(8) for m in range(6)]
+    whole = {r.doc_id: r.component_id for r in nd.near_duplicates(docs_of(spark, texts)).collect()}
+    monkeypatch.setattr(nd, "BLOCK_SHINGLES", 700)
+    assert {r.doc_id: r.component_id for r in nd.near_duplicates(docs_of(spark, texts)).collect()} == whole == {i: i // 6 * 6 for i in range(48)}
+
+
 def test_license_notices(spark):
     texts = [None, "", "I have a driving license and like it very much indeed.", "x\nLicensed under the Apache License, Version 2.0.", "This work is licensed under the GNU General Public License, version 2."]
     found = {(r.doc_id, r.line_number, r.license) for r in licenses.find_licenses(docs_of(spark, texts)).collect()}
