@@ -18,7 +18,10 @@ from routeseq.sources.readers import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity is below 0.7, by a model learned from the labels of the corpus."""
     model = toxicity.learn(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).filter("toxicity < 0.7").select(*docs.columns)
+    # Other columns travel in one, so that their names can't clash with those of the score.
+    packed = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("document"))
+    kept = toxicity.score(packed, model).filter("toxicity < 0.7")
+    return kept.select(*(F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
