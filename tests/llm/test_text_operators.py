@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import re
 from itertools import combinations
 
@@ -98,6 +99,48 @@ def test_short_items_are_found_in_mid_text(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (2, 3)]
 
 
+def edited(text, share, rng):
+    """``text`` with so many of its signs replaced, left out or doubled."""
+    signs = list(text)
+    for i in rng.sample(range(len(signs)), int(share * len(signs))):
+        signs[i] = rng.choice([rng.choice("etaoinsr的是不了"), "", signs[i] * 2])
+    return "".join(signs)
+
+
+def test_recall_of_edited_items(spark):
+    # Invented items, in Latin letters and in a script without blanks, each with edits all over it.
+    rng = random.Random(8)
+    chinese = "的一是不了在人有我他这中大来上国个到说们为子和你地出道也时年得就那要下以生会自着去之过家学对可她里后小么"
+    items = [" ".join("".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(40)) for _ in range(40)]
+    items += ["".join(rng.choices(chinese, k=120)) for _ in range(40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    for share in (0.0, 0.06, 0.1, 0.15, 0.19):
+        texts = [f"{chinese}, {edited(item, share, rng)}{chinese} and so on" for item in items]
+        leaked = [de_distance(item, text) <= 0.2 * len(item) for item, text in zip(items, texts)]
+        found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs_of(spark, texts), benchmark).collect()}
+        for part in (range(40), range(40, 80)):
+            due = [i for i in part if leaked[i]]
+            assert len(due) > 30 and sum((i, i) in found for i in due) >= 0.9 * len(due), share
+        assert all(i == j for i, j in found)
+
+
+def de_distance(item, text):
+    """The least edit distance between ``item`` and any stretch of ``text``, by the plain table."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, d in enumerate(text, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (c != d))
+    return min(row)
+
+
+def test_exact_copies_with_other_white_space(spark):
+    item = " ".join(WORDS[10:50])
+    texts = [item.replace(" ", "\u00a0"), item.replace(" ", "\u3000\n"), item.replace(" ", "\u2009 \t")]
+    found = decontamination.find_leaks(docs_of(spark, texts), spark.createDataFrame([(1, item)], "item_id int, text string")).collect()
+    assert {(r.doc_id, r.distance) for r in found} == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_conversations_fold_and_come_back(spark):
     tricky = "\\### a: </turn> #### \\\\"  # made up for the test
     events = [
