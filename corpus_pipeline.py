@@ -43,7 +43,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the ids of their texts, and whether decoding the ids gives the text back."""
-    decoded = bpe.decode(bpe.encode(docs, tokenizer_path()), tokenizer_path())
+    # Stored in between, a task holds the words of one direction at a time.
+    decoded = bpe.decode(stored(bpe.encode(docs, tokenizer_path()), "token_ids"), tokenizer_path())
     return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 
