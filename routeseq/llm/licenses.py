@@ -9,6 +9,10 @@ A text compresses well next to one it resembles.  Each stretch is compressed wit
 once alone and once with the license's wording as a raw dictionary; of licenses whose words
 fit equally well, the one that shrinks the stretch most wins.
 
+A version that a wording names must stand in the notice as well.  ``BSD`` means one of the BSD
+licenses: only the third clause, where there is one, tells them apart.  Lines with an SPDX
+identifier count as notices too.
+
 Null and empty texts have no notices.
 """
 
@@ -41,9 +45,13 @@ This program is free software; you can redistribute it and/or modify it under th
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
     "LGPL-3.0": """This work is licensed under the GNU Lesser General Public License, version 3.
 This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL-2.1": """This work is licensed under the GNU Lesser General Public License, version 2.1.
+This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.""",
     "AGPL-3.0": """This work is licensed under the GNU Affero General Public License, version 3.
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
-    "BSD-3-Clause": """Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.
+    "BSD-3-Clause": """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD": """Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
@@ -64,6 +72,7 @@ NAMES = set(
     "cddl eclipse gpl isc lesser lgpl mit mozilla mpl noncommercial sharealike zlib".split()
 )
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_VERSION = re.compile(r"(?:^v?|-)([0-9](?:\.[0-9]+)?)$")
 _STOPS = re.compile(r"""[.,;:!?)"']*""")
 
 
@@ -71,6 +80,9 @@ _STOPS = re.compile(r"""[.,;:!?)"']*""")
 def wordings() -> tuple[list[tuple[str, list[str]]], dict[str, int]]:
     """Each wording's license and words, and for each word a bit for every wording that has it."""
     found = [(name, _WORD.findall(w.lower())) for name, lines in WORDINGS.items() for w in lines.split("\n")]
+    for name in WORDINGS:
+        endings = ["", "-only", "-or-later"] if "GPL" in name else [""] if name != "BSD" else []
+        found += [(name, ["spdx-license-identifier", f"{name}{ending}".lower()]) for ending in endings]
     bits: dict[str, int] = {}
     for k, (_, wording) in enumerate(found):
         for w in wording:
@@ -100,6 +112,11 @@ def named(words: list[str]) -> set[str]:
     return {w.removesuffix("-style") for w in words} & NAMES
 
 
+def versions(words: list[str]) -> set[str]:
+    """The version numbers among words; 3 and 3.0 are the same."""
+    return {m[1].removesuffix(".0") for w in words if (m := _VERSION.search(w))}
+
+
 def stretches(words: list[str], has: np.ndarray, wording: list[str], most_different: float) -> list[tuple[int, int, int]]:
     """(first word, end, differing words) of each stretch of ``words`` like the wording; ``has`` says which words the wording has."""
     n = len(wording)
@@ -135,7 +152,7 @@ def notices(text: str | None, most_different: float = 0.2) -> list[dict]:
     found = []
     for k, (name, wording) in enumerate(known):
         for a, b, differing in stretches(words, has >> k & 1, wording, most_different):
-            if named(words[a:b]) != named(wording):
+            if named(words[a:b]) != named(wording) or not versions(wording) <= versions(words[a:b]):
                 continue
             line = text[places[a][0] : _STOPS.match(text, places[b - 1][1]).end()]
             data = line.encode("utf-8", "replace")

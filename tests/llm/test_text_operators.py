@@ -287,6 +287,26 @@ def test_license_notices(spark):
     assert found == {(3, 1, "Apache-2.0"), (4, 0, "GPL-2.0")}
 
 
+def test_license_versions_are_told_apart(spark):
+    lesser = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    use = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    third = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+    expected = {
+        lesser.format("2.1"): ["LGPL-2.1"],
+        lesser.format("3"): ["LGPL-3.0"],
+        "Licensed under the Apache License, Version 1.1.": [],
+        "Licensed under CC BY 3.0.": [],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": [],
+        use: ["BSD"],
+        f"{use}\n1. One.\n2. Two.\n3. {third}": ["BSD", "BSD-3-Clause"],
+        "// SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "# SPDX-License-Identifier: Apache-1.1": [],
+    }
+    found = licenses.find_licenses(docs_of(spark, list(expected))).orderBy("doc_id", "line_number").collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(expected))] == list(expected.values())
+
+
 def test_license_notices_wrapped_commented_and_inline(spark):
     apache = """# Copyright 2020 Somebody
 #
