@@ -2,12 +2,14 @@
 
 A batch's texts lie end to end in one byte array.  Hashes of any byte range come
 from prefix sums of a polynomial over 64-bit integers, so hashing every word of a
-batch costs a few array operations.
+batch costs a few array operations.  Such hashes are weak for long, regular ranges, so
+ranges of ``LONG_RANGE`` bytes or more are hashed one by one.
 """
 
 from __future__ import annotations
 
 import functools
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +24,9 @@ RUN_BYTES = 1 << 18
 #: Rows that a task works on and hands back at once.
 SLICE_ROWS = 1_000
 
+#: Modulo 2^64, ranges of about this length can be made that differ and have one polynomial hash.
+LONG_RANGE = 512
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 
@@ -74,7 +79,11 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     up, down = _powers(size)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_byte_values()[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts >= LONG_RANGE):
+        digest = hashlib.blake2b(data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
 
 
 #: Spaces, tabs and line ends of ASCII part words; the letters A-Z count as a-z.

@@ -134,7 +134,8 @@ def learn(
     At most ``most_labelled`` labelled rows are used, chosen by a hash of ``doc_id``; that bounds the broadcast
     and the time to learn.  Rows with a null label are left out.  The Dirichlet prior counts as much as the share
     ``prior`` of all word counts; ``least_z`` is the least score, in standard deviations, of a word that leans to
-    toxic documents.
+    toxic documents.  The model has a score of its own for at most ``most_words`` such words, those that lean most
+    clearly, which bounds what every task holds; all others count like words without a lean.
     """
     chosen = (
         labels.filter("doc_id is not null and toxic is not null")
