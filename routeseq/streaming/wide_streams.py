@@ -17,6 +17,7 @@ from routeseq.operators import quality as q
 from routeseq.operators import wide
 from routeseq.plans.wide_tables import MELT_EVENTS_SQL, NULL_PROFILE_SQL, ROUTE_KEYS_SQL
 from routeseq.sources.paths import fresh_dir, table_path
+from routeseq.streaming.versions import remove
 
 ID = "Id"
 
@@ -65,12 +66,17 @@ def start_null_profile(
     The totals are one global aggregate in the state store.  Each batch's
     totals are stored under ``batch_id={n}``; the latest batch holds the
     current profile (see :func:`latest_profile`), and a replayed batch simply
-    rewrites its own folder.
+    rewrites its own folder.  The last two batches stay; older ones of this run
+    are removed.
     """
     profile = q.null_profile(wide_stream, dataset)
+    written: list[int] = []
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        written.append(batch_id)
+        if len(written) > 2:
+            remove(batch.sparkSession, f"{out_path}/batch_id={written.pop(0)}")
 
     writer = profile.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(store)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

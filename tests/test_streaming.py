@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from routeseq.operators import events as ev
@@ -10,6 +13,7 @@ from routeseq.operators import wide
 from routeseq.plans import feed_tables
 from routeseq.streaming import feed_streams as fs
 from routeseq.streaming import wide_streams as ws
+from routeseq.streaming.versions import VersionedTable
 
 from .conftest import data_dir
 
@@ -78,7 +82,7 @@ def test_feed_streams_equal_batch_after_restart(spark, scratch):
     src = _split(spark, "event_feed", f"{scratch}/src", 4)
     _stop_after_first_batch(fs.start_feed_sequences(_stream(spark, src, src), f"{scratch}/seq", f"{scratch}/sc", trigger=FIRST))
     fs.start_feed_sequences(_stream(spark, src, src), f"{scratch}/seq", f"{scratch}/sc").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/seq")
+    got = fs.read_sequences(spark, f"{scratch}/seq")
     want = feed_tables.feed_sequences_lazy(spark, data_dir("sf0.001")).drop("Response")
     assert _rows(got) == _rows(want)
 
@@ -97,12 +101,49 @@ def test_repeated_batch_changes_no_sequence(spark, scratch):
     feed = ev.usable_events(spark.read.parquet(f"{data_dir('sf0.001')}/event_feed.parquet")).select(*ev.EVENT_COLUMNS)
     parts = [feed.where(F.col("col_ordinal") % 3 == i) for i in range(3)]
     for i in (0, 1, 1, 2, 2):
-        fs.upsert_sequences(parts[i], i, f"{scratch}/seq", f"{scratch}/heads", 128, 6)
-        got = spark.read.parquet(f"{scratch}/seq")
+        # A batch that is repeated after a restart meets a table it did not write.
+        fs.update_heads(parts[i], i, VersionedTable(spark, f"{scratch}/seq"), 128)
+        got = fs.read_sequences(spark, f"{scratch}/seq")
         assert got.count() == got.select("Id").distinct().count()
     assert _rows(got) == _rows(feed_tables.feed_sequences_lazy(spark, data_dir("sf0.001")).drop("Response"))
 
 
+def test_batch_of_one_unit_rewrites_one_bucket(spark, scratch):
+    row = "Id long, line int, station int, tick long, col_ordinal int"
+    table = VersionedTable(spark, f"{scratch}/seq", 8)
+    fs.update_heads(spark.createDataFrame([(i, 0, 1, 5, 0) for i in range(100)], row), 0, table, 128)
+    before = table.newest()
+    for batch in range(1, 6):
+        fs.update_heads(spark.createDataFrame([(7, 0, batch, 5 - batch, 0)], row), batch, table, 128)
+    after = table.newest()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    # The first version still holds seven buckets; of the others, the last two stay.
+    assert len([f for f in os.listdir(f"{scratch}/seq") if f[0] != "."]) == 3
+    got = {r.Id: r for r in fs.read_sequences(spark, f"{scratch}/seq", buckets=8).collect()}
+    assert len(got) == 100 and got[7].length_orig == 6 and got[8].length_orig == 1
+
+
+def test_unfinished_version_is_not_read(spark, scratch):
+    row = "Id long, line int, station int, tick long, col_ordinal int"
+    assert fs.read_sequences(spark, f"{scratch}/seq").count() == 0
+    for batch in range(2):
+        fs.update_heads(spark.createDataFrame([(7, 0, 1, batch, 0)], row), batch, VersionedTable(spark, f"{scratch}/seq"), 128)
+    last = max(f for f in os.listdir(f"{scratch}/seq"))
+    os.rename(f"{scratch}/seq/{last}/_SUCCESS", f"{scratch}/seq/{last}/_other")
+    assert [r.length_orig for r in fs.read_sequences(spark, f"{scratch}/seq").collect()] == [1]
+    with pytest.raises(ValueError):
+        fs.read_sequences(spark, f"{scratch}/seq", buckets=8)
+
+
+def test_streams_leave_few_batches(spark, scratch):
+    src = _split(spark, "event_feed", f"{scratch}/src", 5)
+    for query in fs.start_station_counts(_stream(spark, src, src), f"{scratch}/c", f"{scratch}/cc"):
+        query.awaitTermination()
+    kept = {name: {f for f in os.listdir(f"{scratch}/c/{name}") if f.startswith("batch_id")} for name in ("events", "units")}
+    assert {"batch_id=4"} <= kept["events"] & kept["units"]
+    assert min(map(len, kept.values())) <= 2
+
+
 def test_station_counts_come_from_one_batch(spark, scratch):
     row = "line int, station int, {} long"
     for name, batches in (("events", 3), ("units", 2)):
