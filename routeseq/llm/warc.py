@@ -6,32 +6,45 @@ appear only when their task has succeeded, on any file system that Spark can wri
 Payloads that occur more than once are stored once: the capture with the largest id
 keeps its payload, and the others become revisit records that refer to it.
 
-``read_archive`` reads the records of whole archive files by their lengths.
+Archive files hold about ``FILE_BYTES`` of payload each, or one payload that is larger.
+
+``read_archive`` reads the records of an archive file one after the other, by their lengths.
 
 ``capture_history`` is the index over many archives.  Each archive file is one run of
 captures sorted by URL key and time.  Runs are cut at common key ranges, and each range
 is merged by a loser tree, which compares one capture per run at a time.
 
-Null payloads count as empty, null URLs as an empty target.
+Null payloads count as empty, null URLs as an empty target.  Captures without an id
+are stored as responses that have none.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
+import math
 from collections.abc import Iterator
+from typing import BinaryIO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routeseq.sources.paths import fresh_dir
+from routeseq.sources.paths import fresh_dir, stored
 
 END = "\r\n\r\n"
 
-#: Records per archive file.  A reader holds one file at a time.
-RECORDS_PER_FILE = 2_000
+#: Payload bytes per archive file, before compression.  A reader holds one compressed file at a time.
+FILE_BYTES = 256 << 20
+
+#: A file has no more records than this, however small they are.
+RECORDS_PER_FILE = 20_000
+
+#: A reader hands on records of about this many payload bytes at once.
+BATCH_BYTES = 4 << 20
 
 RECORD = "page_id long, url string, url_key string, captured string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -51,12 +64,17 @@ def plan_records(captures: DataFrame, least_bytes: int = 0) -> DataFrame:
 
     Captures whose payload has fewer than ``least_bytes`` bytes never refer to another.
     """
-    payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    sized = captures.select("page_id", "url", "captured", "html", F.octet_length(F.coalesce("html", F.lit(""))).cast("long").alias("payload_bytes"), sha1_base32(payload).alias("payload_digest"))
-    slim = sized.filter(F.col("payload_bytes") >= least_bytes).select("page_id", "payload_digest")
-    shared = slim.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    revisits = slim.join(shared, "payload_digest").filter("page_id <> refers_to").select("page_id", "refers_to")
-    return sized.join(revisits, "page_id", "left")
+    html = F.coalesce("html", F.lit(""))
+    described = captures.select("page_id", "url", "captured", "html", F.octet_length(html).cast("long").alias("payload_bytes"), sha1_base32(F.encode(html, "UTF-8")).alias("payload_digest"))
+    slim = stored(described.select("page_id", "payload_bytes", "payload_digest"), "payloads")
+    large = slim.filter(F.col("payload_bytes") >= least_bytes)
+    shared = large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    revisits = large.join(shared, "payload_digest").filter("page_id <> refers_to").select("page_id", "payload_digest", "refers_to").distinct()
+    # Into as many parts as the payloads need files; the join keeps them.
+    files = math.ceil((slim.agg(F.sum("payload_bytes")).first()[0] or 0) / FILE_BYTES)
+    keys = ["page_id", "payload_digest"]
+    dealt = described.repartition(max(files, captures.sparkSession.sparkContext.defaultParallelism), *keys)
+    return dealt.join(revisits, keys, "left")
 
 
 def write_archive(captures: DataFrame, path: str, least_bytes: int = 0) -> None:
@@ -92,19 +110,17 @@ def write_archive(captures: DataFrame, path: str, least_bytes: int = 0) -> None:
     )
 
 
-def records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (by lower-case name) and content of the records of one archive."""
-    at = 0
-    while at < len(data):
-        until = data.index(END.encode(), at)
-        version, *lines = data[at:until].decode().split("\r\n")
-        if not version.startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        start = until + len(END)
-        end = start + int(headers["content-length"])
-        yield headers, data[start:end]
-        at = end + len(END)
+def records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers (by lower-case name) and content of the records of one archive, as they are read."""
+    while version := archive.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record starts with {version[:20]!r}")
+        headers = {}
+        while line := archive.readline().decode().rstrip("\r\n"):
+            name, _, value = line.partition(":")
+            headers[name.strip().lower()] = value.strip()
+        yield headers, archive.read(int(headers["content-length"]))
+        archive.read(len(END))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -117,20 +133,23 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         return int(name.removeprefix("<urn:page:").removesuffix(">")) if name else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zlib
-
         schema = pa.schema([("file", pa.string()), ("page_id", pa.int64()), ("url", pa.string()), ("url_key", pa.string()), ("captured", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
         for batch in batches:
             for file, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows = []
-                for h, content in records(zlib.decompress(data.as_py(), wbits=47)):
-                    kind, size, digest = h["warc-type"], len(content), ""
+                rows, held = [], 0
+                for h, content in records(gzip.GzipFile(fileobj=io.BytesIO(data.as_py()))):
+                    kind, size = h["warc-type"], len(content)
                     if kind == "revisit":
                         size, digest = int(h["warc-payload-length"]), h["warc-payload-digest"].removeprefix("sha1:")
                     else:
                         digest = base64.b32encode(hashlib.sha1(content).digest()).decode()
-                    row = (file, page(h["warc-record-id"]), h["warc-target-uri"], url_key(h["warc-target-uri"]), h["warc-date"], kind, page(h.get("warc-refers-to")), size, digest, content)
+                    target = h["warc-target-uri"]
+                    row = (file, page(h.get("warc-record-id")), target, url_key(target), h["warc-date"], kind, page(h.get("warc-refers-to")), size, digest, content)
                     rows.append(dict(zip(schema.names, row)))
+                    held += len(content)
+                    if held >= BATCH_BYTES or len(rows) >= 2_000:
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                        rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")

@@ -218,6 +218,25 @@ def test_archives_give_every_page_back(spark):
     assert [r.url_key for r in history] == sorted(r.url_key for r in history) and len(history) == 5
 
 
+def test_archives_of_odd_captures(spark):
+    row = "page_id long, url string, html string, captured string"
+    assert warc.archive(spark.createDataFrame([], row)).count() == 0
+    # No id, repeated rows, and one id with two payloads.
+    pages = [(None, "http://a.org", "x", None), (None, None, None, None), (1, "u", "same", "t"), (1, "u", "same", "t"), (1, "u", "other", "t"), (2, "v", "same", "t")]
+    found = warc.archive(spark.createDataFrame(pages, row)).collect()
+    got = sorted((r.page_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in found)
+    assert got == [(0, "response", 0, 0), (0, "response", 0, 1), (1, "response", 0, 5), (1, "revisit", 2, 4), (1, "revisit", 2, 4), (2, "response", 0, 4)]
+
+
+def test_archive_files_are_cut_by_bytes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 20_000)
+    pages = spark.range(400).selectExpr("id as page_id", "'u' as url", "concat(id, repeat('x', 1000)) as html", "'t' as captured")
+    warc.write_archive(pages, f"{scratch}/warc")
+    found = warc.read_archive(spark, f"{scratch}/warc").groupBy("file").agg(F.sum("payload_bytes").alias("held")).collect()
+    assert len(found) >= 20 and max(r.held for r in found) < 3 * 20_000
+    assert sum(r.held for r in found) == pages.selectExpr("sum(length(html))").first()[0]
+
+
 def test_page_text_without_what_the_site_repeats(spark):
     page = '<nav>Menu</nav><div>Our shop &amp; team</div><div id="c"><p>Text <b>num</b>ber {}.<p>End</div><div class="comments">I agree</div>'
     article = "<html><header>Top</header><article><h1>A</h1>\n b&nbsp;<i>c</i>d<br>e<aside>x</aside><script>'</p>'</script></article><p>after"
