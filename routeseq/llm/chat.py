@@ -32,8 +32,9 @@ _ROLE_CONTROL = re.compile(r"\\|#{3,}|</turn>|:")
 _ESCAPED = re.compile(r"\\(\\|#{3,}|</turn>|:)")
 _TURN = re.compile(r"### ((?:\\(?:\\|#{3,}|</turn>|:)|[^\\:])*): ((?:\\(?:\\|#{3,}|</turn>)|[^\\<]+|<(?!/turn>))*+)</turn>\n")
 
-#: Conversations per batch that a task hands on.
+#: A task hands on finished conversations once it holds so many, or so many characters of events.
 BATCH = 500
+BATCH_CHARS = 4_000_000
 
 
 def unescape(text: str) -> str:
@@ -78,8 +79,8 @@ def fold(messages: list[list[str]], kind: str | None, target: int | None, role:
 def format_conversations(events: DataFrame, loss_role: str = "assistant") -> DataFrame:
     """One row per conversation: ``conv_id``, ``n_turns``, ``formatted`` and ``loss_spans`` (start and end code points).
 
-    Events are dealt out by conversation and sorted by ``seq``; a task then folds them as they stream by and holds one
-    conversation at a time.  Events of equal ``seq`` are taken in order of their other columns.
+    Events are dealt out by conversation and sorted by ``seq``; a task then folds them as they stream by and holds a
+    bounded batch of finished conversations and the one it is at.  Events of equal ``seq`` are taken in order of their other columns.
     """
     order = ["conv_id", "seq", "kind", "target", "role", "text"]
     events = events.select(F.col("conv_id").cast("long"), F.col("seq").cast("long"), "kind", F.col("target").cast("int"), "role", "text")
@@ -101,14 +102,16 @@ def format_conversations(events: DataFrame, loss_role: str = "assistant") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: list[tuple[int | None, list[list[str]]]] = []
+        held = 0
         for batch in batches:
             conv, _, *event = (batch.column(i).to_pylist() for i in range(batch.num_columns))
             for c, *what in zip(conv, *event):
                 if not done or done[-1][0] != c:
-                    if len(done) >= BATCH:
+                    if len(done) >= BATCH or held >= BATCH_CHARS:
                         yield rows(done)
-                        done = []
+                        done, held = [], 0
                     done.append((c, []))
+                held += len(what[-1] or "")
                 fold(done[-1][1], *what)
         if done:
             yield rows(done)

@@ -161,6 +161,13 @@ def test_conversations_fold_and_come_back(spark):
     assert [tuple(t) for t in back[None].turns] == [("", "")]
 
 
+def test_long_conversations_are_handed_on_early(spark, monkeypatch):
+    monkeypatch.setattr(chat, "BATCH_CHARS", 50)
+    log = spark.range(60).selectExpr("id % 20 as conv_id", "id as seq", "'message' as kind", "null as target", "'user' as role", "repeat(id, 20) as text")
+    found = {r.conv_id: [t.text for t in r.turns] for r in chat.read_back(chat.format_conversations(log)).collect()}
+    assert found == {c: [str(i) * 20 for i in (c, c + 20, c + 40)] for c in range(20)}
+
+
 def test_fingerprints_ignore_order_and_add_up(spark):
     texts = ["a b c\nd e f", "d e f\na b c", "a b c", "d e f", None, "", "a b c\nd e g"]
     lanes = fingerprints.fingerprints(docs_of(spark, texts), ["doc_id"])
