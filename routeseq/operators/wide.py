@@ -8,8 +8,6 @@ The column list comes from the schema, never from the rows, so a plan over
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,6 +23,7 @@ from pyspark.sql.types import (
 from routeseq.functions.sql import quote
 from routeseq.functions.names import DATE_PATTERN, CoordColumn, batches, date_columns
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
+from routeseq.operators.quality import any_violation
 
 ID = "Id"
 KEY_COLUMNS = ["line_key", "station_first", "station_last", "n_events"]
@@ -189,18 +188,8 @@ def melt_columns(wide_dates: DataFrame, cols: list[CoordColumn]) -> DataFrame:
     )
 
 
-def merge_key_tables(*parts: DataFrame) -> DataFrame:
-    """Merge route-key tables computed separately (per column group, per file) per unit.
-
-    ``line_key`` and ``station_first`` take the least non-null value,
-    ``station_last`` the greatest, and ``n_events`` the sum with NULL as 0.
-    One aggregation: partial merges happen before the shuffle on ``Id``.
-    """
-    stacked = reduce(DataFrame.unionByName, [p.select(ID, *KEY_COLUMNS) for p in parts])
-    return _merge_keys(stacked)
-
-
 def _merge_keys(stacked: DataFrame) -> DataFrame:
+    """One row per unit from route keys of several column groups; partial merges happen before the shuffle."""
     return stacked.groupBy(ID).agg(
         F.min("line_key").cast("int").alias("line_key"),
         F.min("station_first").cast("int").alias("station_first"),
@@ -290,5 +279,4 @@ def any_fractional_tick(wide_dates: DataFrame, pattern: str = DATE_PATTERN) -> D
     cond = F.expr(
         f"exists(array({', '.join(frac)}), v -> NOT isnan(v) AND abs(v) < double('inf') AND v != rint(v))"
     )
-    hits = wide_dates.where(cond).limit(1).agg(F.count(F.lit(1)).alias("n"))
-    return hits.select(F.when(F.col("n") > 0, 1).otherwise(0).cast("int").alias("found"))
+    return any_violation(wide_dates, cond)
