@@ -52,7 +52,8 @@ def start_station_counts(
     for name, df in (("events", events), ("units", units)):
 
         def store(batch: DataFrame, batch_id: int, name: str = name) -> None:
-            batch.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/{name}/batch_id={batch_id}")
+            # A shuffle, as merely fewer partitions would leave all state stores to the one task that writes.
+            batch.repartition(1).write.mode("overwrite").parquet(f"{out_path}/{name}/batch_id={batch_id}")
             written[name].append(batch_id)
             shared = min(own[-1] if own else 0 for own in written.values())
             while written[name][0] < shared - 1:

@@ -144,6 +144,31 @@ def test_streams_leave_few_batches(spark, scratch):
     assert min(map(len, kept.values())) <= 2
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    _split(spark, "event_feed", f"{scratch}/data/event_feed.parquet", 12)
+
+    def batches(**size) -> int:
+        stream = ws.table_stream(spark, f"{scratch}/data", "event_feed", **size)
+        seen = []
+        writer = stream.writeStream.option("checkpointLocation", f"{scratch}/c{len(size)}").trigger(availableNow=True)
+        writer.foreachBatch(lambda batch, n: seen.append(batch.count())).start().awaitTermination()
+        assert sum(seen) == spark.read.parquet(f"{scratch}/data/event_feed.parquet").count()
+        return len(seen)
+
+    assert batches() == 1
+    assert batches(batch_bytes=1000) == 12
+
+
+def test_state_of_station_counts_is_spread(spark, scratch):
+    src = _split(spark, "event_feed", f"{scratch}/src", 1)
+    tracker = spark.sparkContext.statusTracker()
+    for query in fs.start_station_counts(_stream(spark, src, src), f"{scratch}/c", f"{scratch}/cc"):
+        query.awaitTermination()
+        stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+        tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+        assert max(tasks) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_station_counts_come_from_one_batch(spark, scratch):
     row = "line int, station int, {} long"
     for name, batches in (("events", 3), ("units", 2)):
