@@ -22,8 +22,11 @@ from routeseq.streaming.versions import remove
 ID = "Id"
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of ``data_dir`` read as a stream of files, ``files_per_batch`` at a time.
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 128 << 20) -> DataFrame:
+    """A table of ``data_dir`` read as a stream of files, about ``batch_bytes`` at a time.
+
+    Every batch has fixed costs, such as a state store for each shuffle partition.  Batches are
+    therefore measured in bytes: a table in many small files takes no more of them than one in few.
 
     A table stored as a folder of files streams that folder; a table stored as
     one ``{name}.parquet`` file streams the folder filtered to that file.
@@ -32,7 +35,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     schema = spark.read.parquet(path).schema
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
