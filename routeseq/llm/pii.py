@@ -170,17 +170,15 @@ class SpanModel:
     threshold: float = 1.0
 
 
-def learn(found: DataFrame, key: str, most_rows: int = 20_000, precision: float = 0.98) -> SpanModel:
+def learn(found: DataFrame, key: str, precision: float = 0.98) -> SpanModel:
     """Fit trees on proposals that the rules confirm and on those that are ruled out.
 
-    ``found`` comes from ``candidates``.  At most ``most_rows`` proposals are used, chosen by a hash, a quarter of them to set
-    the threshold.  With fewer than ten of either label there is no model, and only the rules' spans are kept.
+    ``found`` comes from ``candidates``.  All its proposals are used, a quarter of them, chosen by a hash, to set the threshold.
+    Those with the same features and label are one row with a weight, so the trees see few rows of a large corpus.  With fewer than ten of either label there is no model, and only the rules' spans are kept.
     """
     confirmed = found.filter("rule").select(key, "start", "end").distinct().withColumn("label", F.lit(1.0))
     labelled = (
         found.filter(~F.col("rule"))
-        .orderBy(F.xxhash64(key, "start", "value"), key, "start", "kind")
-        .limit(most_rows)
         .withColumn("start", F.col("start") + F.when(F.col("value").startswith("("), 1).otherwise(0))
         .join(confirmed, [key, "start", "end"], "left")
         .withColumn("label", F.coalesce("label", F.when(ruled_out(), 0.0)))
@@ -189,26 +187,27 @@ def learn(found: DataFrame, key: str, most_rows: int = 20_000, precision: float
         .withColumn("value", F.explode(F.array_distinct(F.array("value", F.regexp_replace("value", r"^\+[0-9]{1,3}[\x20.-]+(?=[(0-9])", "")))))
     )
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rows = assembler.transform(features(labelled)).select("features", "label", (F.pmod(F.xxhash64(key, "end"), F.lit(4)) == 0).alias("aside"))
-    rows = stored(rows, "span_examples")
-    sizes = {r["label"]: r["n"] for r in rows.filter("not aside").groupBy("label").agg(F.count("*").alias("n")).collect()}
+    aside = (F.pmod(F.xxhash64(key, "end"), F.lit(4)) == 0).alias("aside")
+    alike = features(labelled).groupBy(*FEATURES, "label", aside).agg(F.count("*").cast("double").alias("weight"))
+    rows = assembler.transform(stored(alike, "span_examples"))
+    sizes = {r["label"]: r["n"] for r in rows.filter("not aside").groupBy("label").agg(F.sum("weight").alias("n")).collect()}
     if min(sizes.get(0.0, 0), sizes.get(1.0, 0)) < 10:
         return SpanModel()
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7, maxBins=16).fit(rows.filter("not aside").coalesce(2))
-    scored = trees.transform(rows.filter("aside")).select("label", F.round(vector_to_array("probability")[1], 3).alias("p"))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7, maxBins=16, weightCol="weight").fit(rows.filter("not aside"))
+    scored = trees.transform(rows.filter("aside")).select("label", "weight", F.round(vector_to_array("probability")[1], 3).alias("p"))
     best, right, total = 1.01, 0, 0
-    for r in sorted(scored.groupBy("p").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect(), key=lambda r: -r["p"]):
+    for r in sorted(scored.groupBy("p").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("n")).collect(), key=lambda r: -r["p"]):
         right, total = right + r["right"], total + r["n"]
         if right >= precision * total:
             best = r["p"]
     return SpanModel(trees, best)
 
 
-def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", most_rows: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.98) -> DataFrame:
     """``key``, ``kind``, ``start``, ``end`` and ``rule`` of all personal data in ``docs``; ``key`` must tell documents apart."""
     found = stored(candidates(docs, key, text), "span_candidates")
     rules = found.filter("rule").select(key, "kind", "start", "end", "rule")
-    model = learn(found, key, most_rows, precision)
+    model = learn(found, key, precision)
     if model.trees is None:
         return rules
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")

@@ -372,3 +372,12 @@ def test_pipeline_keeps_clean_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     out = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert out.filter("not restored").isEmpty() and 0.7 * docs.count() < out.count() < docs.count()
+
+
+def test_spans_are_learned_from_all_proposals(spark, monkeypatch):
+    # Made-up addresses, more than a sample of twenty thousand would hold.
+    docs = docs_of(spark, [" ".join(f"{a}{b}@example.org" for a in "abcdefghij" for b in "abcdefghij")] * 250)
+    kept = []
+    monkeypatch.setattr(pii, "stored", lambda df, label, whole=pii.stored: kept.append(whole(df, label)) or kept[-1])
+    pii.find_spans(docs).count()
+    assert kept[-1].agg({"weight": "sum"}).first()[0] == 25_000
