@@ -35,6 +35,7 @@ from routeseq.functions.ticks import (
     work_shift,
 )
 from routeseq.functions.tokens import DEFAULT_T, check_length, station_token
+from routeseq.operators.ordering import tasks_for
 
 ID = "Id"
 EVENT_COLUMNS = ["Id", "line", "station", "tick", "col_ordinal"]
@@ -69,11 +70,14 @@ def _unit_window() -> Window:
     return Window.partitionBy(ID).orderBy(*ORDER)
 
 
-def rank_bounded(events: DataFrame) -> DataFrame:
+def rank_bounded(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """Rank with one window per unit, adding the predecessor's tick, line and station.
 
-    Use when each unit's events are bounded independently of data volume.
+    Use when each unit's events are bounded independently of data volume.  Units are dealt to
+    ``tasks`` tasks if those are more than there are cores; otherwise the session decides.
     """
+    if tasks and tasks > events.sparkSession.sparkContext.defaultParallelism:
+        events = events.repartition(tasks, ID)
     w = _unit_window()
     return events.select(
         *EVENT_COLUMNS,
@@ -90,7 +94,7 @@ def rank_events(events: DataFrame) -> DataFrame:
     Output: ``Id, line, station, tick, col_ordinal, rank`` and the predecessor's
     ``prev_tick, prev_line, prev_station`` (NULL at rank 1).
     """
-    ev = events.select(*EVENT_COLUMNS).repartition(ID, "tick")
+    ev = events.select(*EVENT_COLUMNS).repartition(tasks_for(events), ID, "tick")
     # Identical rows collapse into one key carrying its multiplicity.
     keys = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 

@@ -15,13 +15,26 @@ from pyspark.sql import functions as F
 
 from routeseq.sources.paths import stored
 
+#: Rows of a wide export whose events one task ranks: half a million at a hundred events each.
+UNITS_PER_TASK = 5_000
 #: ``monotonically_increasing_id`` counts a task's rows in its lower bits.
 _TASK_BITS = 33
 
 
-def in_ranges(df: DataFrame, keys: list[str]) -> DataFrame:
-    """``df`` stored in ranges of ``keys``, with each row's range and place in it as ``_range`` and ``_place``."""
-    ordered = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+def tasks_for(table: DataFrame, rows: int = 500_000) -> int:
+    """Into how many tasks to deal what comes from ``table``, so that each has about ``rows`` of its rows to sort and aggregate.
+
+    Without such a number, Spark goes by the size of compressed shuffle files, and sorted rows may take thirty times as much memory.
+    """
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows))
+
+
+def in_ranges(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
+    """``df`` stored in ranges of ``keys``, with each row's range and place in it as ``_range`` and ``_place``.
+
+    There are at most ``tasks`` ranges; without that number, the session decides.
+    """
+    ordered = (df.repartitionByRange(tasks, *keys) if tasks else df.repartitionByRange(*keys)).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
     at = stored(ordered, "ordered")
     return at.withColumns({"_range": F.shiftright("_at", _TASK_BITS), "_place": F.col("_at").bitwiseAND((1 << _TASK_BITS) - 1)}).drop("_at")
 
@@ -58,10 +71,11 @@ def with_totals(dealt: DataFrame, group: list[str], sums: list[str]) -> DataFram
     return inner.join(offsets, [*group, "_range"]).withColumns(totals).drop(*[f"_offset_{c}" for c in sums])
 
 
-def running_totals(df: DataFrame, group: list[str], order: list[str], sums: list[str]) -> DataFrame:
+def running_totals(df: DataFrame, group: list[str], order: list[str], sums: list[str], tasks: int | None = None) -> DataFrame:
     """``df`` with ``before_<c>`` for each column ``c`` of ``sums``: its total over the group's earlier rows, 0 for the first.
 
     ``group`` columns are never null.  Rows that are equal in ``order`` follow each other in any order, so add them up first
     where that matters.
     """
-    return with_totals(in_ranges(df, [*group, *order]), group, sums).drop("_range", "_place")
+    dealt = in_ranges(df, [*group, *order], tasks)
+    return with_totals(dealt.repartition(tasks, *group, "_range") if tasks else dealt, group, sums).drop("_range", "_place")

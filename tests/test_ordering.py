@@ -5,7 +5,11 @@ from __future__ import annotations
 import random
 
 from routeseq.operators.lookup import look_up
-from routeseq.operators.ordering import numbered, running_totals
+from routeseq.operators import events as ev
+from routeseq.operators import ordering, visits
+from routeseq.operators.measurements import failure_drivers
+from routeseq.operators.ordering import numbered, running_totals, tasks_for
+from routeseq.plans import chains
 from routeseq.sources.paths import stored
 
 
@@ -36,3 +40,41 @@ def test_lookup_finds_frequent_and_rare_keys(spark):
         got = look_up(stored(spark.createDataFrame(rows, "k int, i int"), "rows"), table, ["k"], most)
         want = [(k, i, f"name {k}" if k is not None and k < 20 else None) for k, i in rows]
         assert sorted(((r.k, r.i, r.name) for r in got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    least = spark.sparkContext.defaultParallelism
+    assert tasks_for(spark.range(0)) == least
+    assert tasks_for(spark.range(1001 * least), 1000) == least + 1 + (least - 1) // 1000
+
+
+def _dealt_by_number(df) -> int:
+    """How many shuffles of a plan have a fixed number of tasks."""
+    return df._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM")
+
+
+def test_ranking_a_feed_has_tasks_of_bounded_size(spark):
+    feed = spark.createDataFrame([(1, 0, 1, 5, 0), (1, 0, 2, 4, 1)], "Id long, line int, station int, tick long, col_ordinal int")
+    assert _dealt_by_number(ev.rank_events(feed)) >= 1
+
+
+def test_ranking_an_export_has_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(chains, "UNITS_PER_TASK", 1)
+    dates = spark.createDataFrame([(i, 5.0, 4.0) for i in range(300)], "Id long, L0_S1_D1 double, L0_S2_D3 double")
+    assert _dealt_by_number(chains.event_log(dates)) == 1
+
+
+def test_visits_and_failure_drivers_have_ranges_of_bounded_size(spark, monkeypatch):
+    dealt = []
+
+    def in_ranges(df, keys, tasks=None, whole=ordering.in_ranges):
+        dealt.append(tasks)
+        return whole(df, keys, tasks)
+
+    monkeypatch.setattr(ordering, "in_ranges", in_ranges)
+    monkeypatch.setattr(visits, "in_ranges", in_ranges)
+    feed = spark.createDataFrame([(1, 0, 1, 5), (1, 0, 2, 4)], "Id long, line int, station int, tick long")
+    assert visits.station_visits(feed).count() == 2
+    numeric = spark.createDataFrame([(1, 1, 2.0), (2, 0, 1.0)], "Id long, Response int, L0_S1_F0 double")
+    assert failure_drivers(numeric, numeric).first().separation == 1.0
+    assert len(dealt) == 2 and all(dealt)
