@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from routeseq.functions.names import DATE_PATTERN, FEATURE_PATTERN, CoordColumn, date_columns, feature_columns
 from routeseq.functions.sql import quote, sql_string
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick, tick_value
-from routeseq.operators.ordering import running_totals
+from routeseq.operators.ordering import running_totals, tasks_for
 
 ID = "Id"
 
@@ -116,10 +116,11 @@ def failure_drivers(numeric: DataFrame, labels: DataFrame) -> DataFrame:
     values, since one measurement may hold most of them.
     """
     columns = _measurements(numeric.schema)
-    values = melt_numbers(numeric, [c.name for c in columns]).repartition(ID).groupBy(ID, "at").agg(F.max("v").alias("value"))
+    tasks = tasks_for(numeric, max(1, 1_000_000 // len(columns)))
+    values = melt_numbers(numeric, [c.name for c in columns]).repartition(tasks, ID).groupBy(ID, "at").agg(F.max("v").alias("value"))
     labelled = values.join(labels.select(ID, "Response").filter("Response IS NOT NULL"), ID)
     counts = labelled.groupBy("at", "value").agg(F.count_if(F.col("Response") == 1).alias("failed"), F.count_if(F.col("Response") == 0).alias("passed"))
-    below = running_totals(counts, ["at"], ["value"], ["passed"])
+    below = running_totals(counts, ["at"], ["value"], ["passed"], tasks)
     won = F.col("failed") * (F.col("before_passed") + F.col("passed") / 2)
     found = below.groupBy("at").agg(F.sum("failed").alias("failed"), F.sum("passed").alias("passed"), F.sum(won).alias("won"))
     pairs = F.col("failed").cast("double") * F.col("passed")
