@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.operators.lookup import look_up
-from routeseq.operators.ordering import in_ranges, running_totals, with_previous, with_totals
+from routeseq.operators.ordering import in_ranges, running_totals, tasks_for, with_previous, with_totals
 from routeseq.sources.paths import stored
 
 ID = "Id"
@@ -26,13 +26,15 @@ def station_visits(events: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK)
     previous station, 0.0 for its first visit.  Repeated events only raise ``events``.
     """
     m = check_minutes_per_tick(minutes_per_tick)
-    stamps = events.select(ID, "tick", "line", "station").repartition(ID, "tick").groupBy(ID, "tick", "line", "station").agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks_for(events)
+    stamps = events.select(ID, "tick", "line", "station").repartition(tasks, ID, "tick").groupBy(ID, "tick", "line", "station").agg(F.count(F.lit(1)).alias("n"))
     # The stations at one tick are in order and differ, so only the first can go on with the visit before.
     stop = F.struct("line", "station", "n")
     moments = stamps.groupBy(ID, "tick").agg(F.array_sort(F.collect_list(stop)).alias("stops"))
     last = F.element_at("stops", -1)
     moments = moments.withColumns({"last": F.struct(last["line"].alias("line"), last["station"].alias("station")), "size": F.size("stops")})
-    moments = with_previous(in_ranges(moments, [ID, "tick"]), [ID], ["tick", "last"])
+    moments = in_ranges(moments, [ID, "tick"], tasks).repartition(tasks, ID, "_range")
+    moments = with_previous(moments, [ID], ["tick", "last"])
     first = F.element_at("stops", 1)
     goes_on = (F.col("previous.last.line") == first["line"]) & (F.col("previous.last.station") == first["station"])
     moments = moments.withColumn("goes_on", F.coalesce(goes_on.cast("int"), F.lit(0)))
