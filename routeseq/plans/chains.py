@@ -14,18 +14,19 @@ from routeseq.operators import events as ev
 from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
 from routeseq.operators import wide
+from routeseq.operators.ordering import UNITS_PER_TASK, tasks_for
 
 ID = "Id"
 
 
 def event_log(wide_dates: DataFrame) -> DataFrame:
     """Ranked event log of a wide time export (``Id, line, station, tick, rank``)."""
-    return ev.rank_bounded(wide.melt_events(wide_dates)).select(*ev.LOG_COLUMNS)
+    return ev.rank_bounded(wide.melt_events(wide_dates), tasks_for(wide_dates, UNITS_PER_TASK)).select(*ev.LOG_COLUMNS)
 
 
 def enriched_log(wide_dates: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK) -> DataFrame:
     """Enriched event log of a wide time export; predecessors come from the ranking window."""
-    ranked = ev.rank_bounded(wide.melt_events(wide_dates))
+    ranked = ev.rank_bounded(wide.melt_events(wide_dates), tasks_for(wide_dates, UNITS_PER_TASK))
     return ev.enrich(ranked, minutes_per_tick)
 
 

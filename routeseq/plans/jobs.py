@@ -29,6 +29,7 @@ from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
 from routeseq.operators import visits as vs
 from routeseq.operators import wide
+from routeseq.operators.ordering import UNITS_PER_TASK, tasks_for
 from routeseq.sources import readers, writers
 
 ID = "Id"
@@ -139,7 +140,7 @@ def build_event_log(
     A unit's events are bounded by the number of time columns, so one window
     per unit ranks them.  Fails when no column matches the time pattern.
     """
-    log = ev.rank_bounded(wide.melt_events(wide_dates)).select(*ev.LOG_COLUMNS)
+    log = ev.rank_bounded(wide.melt_events(wide_dates), tasks_for(wide_dates, UNITS_PER_TASK)).select(*ev.LOG_COLUMNS)
     writers.write_by_entity(log, out_path, partitions)
     written = spark.read.parquet(out_path)
     return JobResult(
