@@ -25,8 +25,11 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from routeseq.functions.names import FEATURE_PATTERN, feature_columns
 from routeseq.functions.sql import quote
+from routeseq.operators.ordering import tasks_for
 
 ID = "Id"
+#: Units whose features one training task holds: about 100 MB at 280 features.
+UNITS_PER_PART = 50_000
 
 
 def unit_measurements(numeric: DataFrame, pattern: str = FEATURE_PATTERN) -> tuple[DataFrame, list[str]]:
@@ -81,6 +84,10 @@ def train_and_score(
     path = f"{work_dir.rstrip('/')}/features"
     data.write.mode("overwrite").parquet(path)
     data = spark.read.parquet(path)
+    # Training keeps all features in memory, uncompressed, so a large table needs small parts.  Sorted ones give the same scores every time.
+    tasks = tasks_for(data, UNITS_PER_PART)
+    if tasks > spark.sparkContext.defaultParallelism:
+        data = data.repartition(tasks, ID).sortWithinPartitions(ID)
     train = data.where(~F.col("is_holdout") & F.col("Response").isNotNull()).withColumn(
         "label", F.col("Response").cast("double")
     )
