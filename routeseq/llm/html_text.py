@@ -1,15 +1,15 @@
 """The main text of web pages, without what a site repeats on all of them.
 
-Pages are split into elements.  The subtree of every element outside an article is
-hashed by its tags and text, and Spark counts on how many pages of a host each hash
-occurs.  Subtrees that recur on ``least_pages`` pages and on ``least_share`` of the host's
-pages are the site's template and are deleted.  Pages with the same text count as one, so
-copies don't make a template of what they say, and a heading that a few pages of a large
-site share is kept.  Elements whose tag or class names a menu, a header, an advert, a form,
+Pages are split into elements.  The subtree of every element is hashed by its tags and
+text, and Spark counts on how many pages of a host each hash occurs.  Subtrees that recur
+on ``least_pages`` pages and on ``least_share`` of the host's pages are the site's template
+and are deleted.  Pages with the same text count as one, so copies don't make a template of
+what they say, and a heading that a few pages of a large site share is kept.  Elements whose tag or class names a menu, a header, an advert, a form,
 comments and the like are deleted too.  If what is left lies in an article, only that is kept.
 
-What an article holds is its content even if many pages share it, so copied articles
-stay whole.  Character references are decoded, white space becomes single blanks, and
+An article can hold parts of the template too, such as a request to subscribe.  There a
+subtree must recur on ``article_share`` of the host's articles, and headings always stay.  An
+article of which that would delete half or more is a copy of others and stays whole.  Character references are decoded, white space becomes single blanks, and
 blocks follow each other in page order.  Null and empty pages have an empty text.
 """
 
@@ -22,7 +22,7 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routeseq.llm.arrays import add_columns
@@ -82,17 +82,22 @@ def left_out(tag: str, attributes: str, inside: bool) -> bool:
 
 
 def blocks_of(page: str) -> list[tuple[str, bool, list[int]]]:
-    """Each piece of text with whether it is in an article, and the hashes of the elements around it that are not."""
+    """Each piece of text with whether it is in an article, and the hashes of the elements around it there.
+
+    Hashes of elements in an article are 0 or more, all others are negative.
+    """
     pieces: list[tuple[str, bool, list[int]]] = []
-    shape: list[str] = []  # tags and texts so far, by which subtrees are hashed
+    shapes: tuple[list[str], list[str]] = [], []  # tags and texts so far, outside and inside articles, by which subtrees are hashed
     stack: list[tuple[str, bool, bool, int, int]] = []  # tag, left out, in an article, first of shape, first of pieces
 
     def close() -> None:
         tag, _, inside, first, piece = stack.pop()
-        if not inside and tag not in INLINE and tag not in ("html", "body") and piece < len(pieces):
-            found = xxhash.xxh64_intdigest("\0".join(shape[first:])) - (1 << 63)
-            for _, _, around in pieces[piece:]:
-                around.append(found)
+        whole = tag in MAIN or tag in HEADINGS if inside else tag in ("html", "body")
+        if not whole and tag not in INLINE and piece < len(pieces):
+            found = xxhash.xxh64_intdigest("\0".join(shapes[inside][first:])) >> 1
+            for _, within, around in pieces[piece:]:
+                if within == inside:
+                    around.append(found if inside else -1 - found)
 
     for token in _TOKEN.finditer(page):
         tag = (token["tag"] or "").lower()
@@ -101,8 +106,7 @@ def blocks_of(page: str) -> list[tuple[str, bool, list[int]]]:
             if not out:
                 text = html.unescape(token["text"])
                 pieces.append((text, inside, []))
-                if not inside:
-                    shape.append(" ".join(text.split()))
+                shapes[inside].append(" ".join(text.split()))
             continue
         if tag and tag not in INLINE and not out:
             pieces.append((" ", inside, []))
@@ -119,9 +123,9 @@ def blocks_of(page: str) -> list[tuple[str, bool, list[int]]]:
                 close()
             close()
             out, inside = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-        stack.append((tag, out or left_out(tag, token["attributes"], inside), inside or tag in MAIN, len(shape), len(pieces)))
-        if not inside:
-            shape.append(f"<{tag}>")
+        out, inside = out or left_out(tag, token["attributes"], inside), inside or tag in MAIN
+        stack.append((tag, out, inside, len(shapes[inside]), len(pieces)))
+        shapes[inside].append(f"<{tag}>")
     while stack:
         close()
     return pieces
@@ -134,18 +138,18 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def extract_text(pages: DataFrame, key: str = "page_id", least_pages: int = 5, least_share: float = 0.3) -> DataFrame:
-    """``pages`` (``url``, ``html`` and a ``key`` that tells pages apart) with the main ``text`` of each and no ``html``.
+def extract_text(pages: DataFrame, least_pages: int = 5, least_share: float = 0.3, article_share: float = 0.9) -> DataFrame:
+    """``pages`` (``url`` and ``html``) with the main ``text`` of each and no ``html``.
 
     A column of ``pages`` that is named ``text`` is replaced; all others stay as they are.
     """
     # The page's own columns travel in one, so that their names can't clash with those made here.
     own = [c for c in pages.columns if c != "html"]
-    slim = pages.select(F.struct(*own).alias("page"), F.col(key).alias("key"), "url", "html")
+    slim = pages.select(F.struct(*own).alias("page"), "url", "html")
     piece = pa.list_(pa.struct([("text", pa.string()), ("around", pa.list_(pa.int64()))]))
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
-        urls, sources = (batch.column(i).to_pylist() for i in (2, 3))
+        urls, sources = (batch.column(i).to_pylist() for i in (1, 2))
         hosts, found, mains, hashes, bodies = [host_of(u) for u in urls], [], [], [], []
         for source in sources:
             parts = blocks_of(source or "")
@@ -154,9 +158,9 @@ def extract_text(pages: DataFrame, key: str = "page_id", least_pages: int = 5, l
             mains.append(any(inside and text.strip() for text, inside, _ in parts))
             pieces: list[dict] = []
             for text, inside, around in parts:
-                if mains[-1]:
-                    # An article is the page's text, whatever its site repeats around it.
-                    text, around = text if inside else " ", []
+                if mains[-1] and not inside:
+                    # What surrounds an article is no part of it, whether the site repeats it or not.
+                    text, around = " ", []
                 # Pieces in the same elements are one, which keeps words whole across inline markup.
                 if pieces and pieces[-1]["around"] == around:
                     pieces[-1]["text"] += text
@@ -165,20 +169,20 @@ def extract_text(pages: DataFrame, key: str = "page_id", least_pages: int = 5, l
             found.append(pieces)
         return [pa.array(hosts, pa.string()), pa.array(found, piece), pa.array(mains, pa.bool_()), pa.array(hashes, pa.list_(pa.int64())), pa.array(bodies, pa.int64())]
 
-    added = "host string, pieces array<struct<text string, around array<long>>>, done boolean, subtrees array<long>, body_hash long"
+    added = "host string, pieces array<struct<text string, around array<long>>>, article boolean, subtrees array<long>, body_hash long"
     parsed = stored(add_columns(slim, added, make).drop("html", "url"), "page_pieces")
     different = parsed.select("host", "body_hash", F.explode("subtrees").alias("subtree")).distinct()
     recurring = different.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
-    # Only on large hosts does the share ask for more pages than the least count.
-    wanted = parsed.select("host", "body_hash").distinct().groupBy("host").agg((F.count("*") * least_share).alias("wanted"))
-    large = wanted.filter(F.col("wanted") > least_pages)
-    template = recurring.join(large, "host", "left").filter(F.col("n") >= F.coalesce("wanted", F.lit(0.0))).select("host", "subtree")
-    # Only pages without an article need their site's template.
-    rest = parsed.filter("not done").select("key", "host", "page", "pieces", "subtrees")
-    repeated = rest.select("key", "host", F.explode("subtrees").alias("subtree")).join(template, ["host", "subtree"])
-    repeated = repeated.groupBy("key").agg(F.collect_set("subtree").alias("template"))
-    kept = F.filter("pieces", lambda p: ~F.arrays_overlap(p["around"], F.coalesce("template", F.array().cast("array<long>"))))
-    rest = rest.join(repeated, "key", "left").select("page", kept.alias("pieces"))
-    text = F.array_join(F.transform("pieces", lambda p: p["text"]), "")
-    text = F.trim(F.regexp_replace(text, r"(?U)[\s\x1c-\x1f]+", " "))
-    return parsed.filter("done").select("page", "pieces").unionByName(rest).select(*[F.col("page")[c].alias(c) for c in own if c != "text"], text.alias("text"))
+    sizes = parsed.select("host", "body_hash", "article").distinct().groupBy("host").agg(F.count("*").alias("pages"), F.count_if("article").alias("articles"))
+    wanted = F.when(F.col("subtree") < 0, F.col("pages") * least_share).otherwise(F.col("articles") * article_share)
+    template = recurring.join(sizes, "host").filter(F.col("n") >= wanted).groupBy("host").agg(F.collect_set("subtree").alias("template"))
+    # A host's template is no longer than a few of its pages.  Once it is stored, its size is known, and page texts need no shuffle to meet it.
+    found = parsed.join(stored(template, "page_templates"), "host", "left")
+
+    def joined(pieces: Column) -> Column:
+        return F.trim(F.regexp_replace(F.array_join(F.transform(pieces, lambda p: p["text"]), ""), r"(?U)[\s\x1c-\x1f]+", " "))
+
+    kept = joined(F.filter("pieces", lambda p: ~F.arrays_overlap(p["around"], "template")))
+    whole = F.col("template").isNull() | F.col("article") & (F.length(kept) * 2 <= F.length(joined(F.col("pieces"))))
+    texts = found.select("page", F.when(whole, joined(F.col("pieces"))).otherwise(kept).alias("text"))
+    return texts.select(*[F.col("page")[c].alias(c) for c in own if c != "text"], "text")

@@ -261,6 +261,16 @@ def test_page_text_that_few_or_copied_pages_share(spark):
     assert {texts[100 + i] for i in range(8)} == {"The same on all copies"}
 
 
+def test_what_a_site_repeats_in_its_articles(spark):
+    page = "<article><h2>Summary</h2><p>What only article {0} says, at some length</p><div>Write to our <b>editors</b></div><p>End {0}</article>"
+    # Made-up versions of one article, which differ in a word.
+    version = "<article><p>Version {}</p><p>All versions share this long paragraph</p></article>"
+    rows = [*((i, "http://h.org", page.format(i)) for i in range(8)), *((100 + i, "http://versions.org", version.format(i)) for i in range(8))]
+    texts = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[3] == "Summary What only article 3 says, at some length End 3"
+    assert texts[103] == "Version 3 All versions share this long paragraph"
+
+
 def test_article_sections_named_after_their_subject(spark):
     page = """<article><h1 id="cookie-recipes">Title</h1><section id="related-work"><h2 id="search-algorithms">Search</h2><p>One</section>
     <section id="login"><p class="social-effects">Two</section><div class="box comments">I agree</div><div id="sidebar">Links</div></article>"""
