@@ -35,12 +35,14 @@ from routeseq.functions.ticks import (
     work_shift,
 )
 from routeseq.functions.tokens import DEFAULT_T, check_length, station_token
-from routeseq.operators.ordering import tasks_for
+from routeseq.operators.ordering import feed_tasks
 
 ID = "Id"
 EVENT_COLUMNS = ["Id", "line", "station", "tick", "col_ordinal"]
 ORDER = ["tick", "line", "station", "col_ordinal"]
 LOG_COLUMNS = ["Id", "line", "station", "tick", "rank"]
+#: Into how many parts, by tick, the events of a unit are cut when a large feed is dealt out.
+TICK_PARTS = 1_000
 ENRICHED_COLUMNS = LOG_COLUMNS + ["dt_min", "hour", "dow", "shift", "is_jump"]
 
 
@@ -88,13 +90,16 @@ def rank_bounded(events: DataFrame, tasks: int | None = None) -> DataFrame:
     )
 
 
-def rank_events(events: DataFrame) -> DataFrame:
+def rank_events(events: DataFrame, tasks: int | None = None) -> DataFrame:
     """Skew-safe ranking with predecessors; see the module docstring.
 
+    The feed is dealt to ``tasks`` tasks, by default as many as its number of rows asks for.
+
     Output: ``Id, line, station, tick, col_ordinal, rank`` and the predecessor's
     ``prev_tick, prev_line, prev_station`` (NULL at rank 1).
     """
-    ev = events.select(*EVENT_COLUMNS).repartition(tasks_for(events), ID, "tick")
+    tasks = tasks or feed_tasks(events)
+    ev = events.select(*EVENT_COLUMNS).repartition(tasks, ID, "tick")
     # Identical rows collapse into one key carrying its multiplicity.
     keys = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 
@@ -115,7 +120,7 @@ def rank_events(events: DataFrame) -> DataFrame:
     groups = keys.groupBy(ID, "tick").agg(
         F.sum("n").alias("tn"),
         F.max(F.struct("line", "station", "col_ordinal")).alias("last"),
-    )
+    ).repartition(tasks, ID)
     wu = Window.partitionBy(ID).orderBy("tick")
     offsets = groups.select(
         ID,
@@ -149,18 +154,25 @@ def rank_events(events: DataFrame) -> DataFrame:
     )
 
 
-def first_events(events: DataFrame, T: int = DEFAULT_T) -> DataFrame:
+def first_events(events: DataFrame, T: int = DEFAULT_T, tasks: int | None = None) -> DataFrame:
     """Each unit's earliest T events with their rank.
 
     ``row_number() <= T`` lets Spark cut every unit to T rows on the map side
     before the shuffle (a partial window group limit), so a unit with millions
     of rows sends at most T per map task.  Spark does so up to a T of its
     ``windowGroupLimitThreshold``; beyond that the balanced ranking is used.
+
+    That cut sorts all that a task reads.  With ``tasks``, a large feed is first
+    dealt to so many by unit and tick, and the result is dealt by unit.
     """
     T = check_length(T)
     limit = int(events.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if T > limit:
-        return rank_events(events.select(*EVENT_COLUMNS)).where(F.col("rank") <= T).select(*EVENT_COLUMNS, "rank")
+        return rank_events(events.select(*EVENT_COLUMNS), tasks).where(F.col("rank") <= T).select(*EVENT_COLUMNS, "rank")
+    if tasks:
+        parts = events.select(*EVENT_COLUMNS, F.pmod("tick", F.lit(TICK_PARTS)).alias("part")).repartition(tasks, ID, "part")
+        place = F.row_number().over(Window.partitionBy(ID, "part").orderBy(*ORDER))
+        events = parts.withColumn("place", place).where(F.col("place") <= T).select(*EVENT_COLUMNS).repartition(tasks, ID)
     ranked = events.select(*EVENT_COLUMNS, F.row_number().over(_unit_window()).cast("int").alias("rank"))
     return ranked.where(F.col("rank") <= T)
 

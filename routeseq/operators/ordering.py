@@ -17,6 +17,9 @@ from routeseq.sources.paths import stored
 
 #: Rows of a wide export whose events one task ranks: half a million at a hundred events each.
 UNITS_PER_TASK = 5_000
+#: To more tasks than this, Spark sorts in memory all that a task sends, which may be 128 MB of compressed file.
+#: It is the default of ``spark.shuffle.sort.bypassMergeThreshold``.
+SENT_UNSORTED = 200
 #: ``monotonically_increasing_id`` counts a task's rows in its lower bits.
 _TASK_BITS = 33
 
@@ -29,6 +32,11 @@ def tasks_for(table: DataFrame, rows: int = 500_000) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // rows))
 
 
+def feed_tasks(feed: DataFrame) -> int:
+    """Into how many tasks to deal a feed straight from its files: as :func:`tasks_for`, but no more than are sent rows unsorted."""
+    return max(feed.sparkSession.sparkContext.defaultParallelism, min(tasks_for(feed), SENT_UNSORTED))
+
+
 def in_ranges(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
     """``df`` stored in ranges of ``keys``, with each row's range and place in it as ``_range`` and ``_place``.
 

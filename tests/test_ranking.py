@@ -65,6 +65,14 @@ def test_first_events_keep_the_earliest(spark):
     assert got == want
 
 
+def test_first_events_of_a_dealt_feed_are_the_same(spark, monkeypatch):
+    monkeypatch.setattr(ev, "TICK_PARTS", 4)
+    rows = made_up_feed(7, 1000)
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=ev.EVENT_COLUMNS))
+    got = sorted(tuple(r) for r in ev.first_events(df, 7, tasks=5).select(*ev.EVENT_COLUMNS, "rank").collect())
+    assert got == sorted(r[:6] for r in brute_force(rows) if r[5] <= 7)
+
+
 def test_balanced_predecessors_equal_window(spark):
     rows = made_up_feed(6, 1500)
     df = spark.createDataFrame(pd.DataFrame(rows, columns=ev.EVENT_COLUMNS))
