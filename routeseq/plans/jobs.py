@@ -29,7 +29,7 @@ from routeseq.operators import quality as q
 from routeseq.operators import sequences as sq
 from routeseq.operators import visits as vs
 from routeseq.operators import wide
-from routeseq.operators.ordering import UNITS_PER_TASK, tasks_for
+from routeseq.operators.ordering import UNITS_PER_TASK, feed_tasks, tasks_for
 from routeseq.sources import readers, writers
 
 ID = "Id"
@@ -220,23 +220,25 @@ def feed_sequences(
     """Labelled fixed-length sequences straight from a raw event feed, stored.
 
     Only each unit's first T events are needed for the arrays, so they are
-    picked with a per-unit row-number limit that Spark applies before the
-    shuffle; the full event count comes from a separate aggregation that also
-    combines map-side.  A unit holding a large share of the feed therefore
-    never sends more than T rows per map task.  Gaps and hours are derived
-    from the ordered first T ticks, as enrichment would.
+    picked with a row-number limit before the events of a unit meet; the full
+    event count comes from a separate aggregation that combines map-side.  A
+    unit holding a large share of the feed is therefore cut in many tasks.
+    Gaps and hours are derived from the ordered first T ticks, as enrichment
+    would.  ``partitions=None`` leaves the number of files to the feed's size.
     """
     T = check_length(T)
     m = check_minutes_per_tick(minutes_per_tick)
     usable = ev.usable_events(feed).select(*ev.EVENT_COLUMNS)
-    head = ev.first_events(usable, T)
-    counts = usable.groupBy(ID).agg(F.count(F.lit(1)).alias("length_orig"))
+    tasks = feed_tasks(usable)
+    head = ev.first_events(usable, T, tasks)
+    # Counts and labels are dealt like the events, so that no sequence is shuffled to meet them.
+    counts = usable.groupBy(ID).agg(F.count(F.lit(1)).alias("length_orig")).repartition(tasks, ID)
     packed = sq.pack_sequences(head, T, m, counts=counts)
     if labels is not None:
-        packed = sq.attach_labels(packed, sq.dedupe_labels(labels))
+        packed = sq.attach_labels(packed, sq.dedupe_labels(labels).repartition(tasks, ID))
     else:
         packed = packed.withColumn("Response", F.lit(None).cast("int"))
-    writers.write_by_entity(packed.select(*sq.LABELLED_COLUMNS), out_path, partitions)
+    writers.write_by_entity(packed.select(*sq.LABELLED_COLUMNS), out_path, partitions or tasks)
     written = spark.read.parquet(out_path)
     return JobResult(
         output=written,
