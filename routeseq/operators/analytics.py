@@ -129,9 +129,14 @@ def transitions(ranked: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK) ->
     )
 
 
-def station_transitions(ranked: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK) -> DataFrame:
-    """Per (from_token, to_token): moves, distinct units making them and the mean wait."""
+def station_transitions(ranked: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK, tasks: int | None = None) -> DataFrame:
+    """Per (from_token, to_token): moves, distinct units making them and the mean wait.
+
+    Nearly every event is a move of its own, so a large log is dealt to ``tasks`` tasks; otherwise the session decides.
+    """
     pairs = transitions(ranked, minutes_per_tick)
+    if tasks:
+        pairs = pairs.repartition(tasks, ID, "from_token", "to_token")
     return pairs.groupBy("from_token", "to_token").agg(
         F.count(F.lit(1)).cast("long").alias("transitions"),
         F.count_distinct(F.col(ID)).cast("long").alias("units"),
@@ -159,19 +164,23 @@ def shift_event_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-def rework_revisits(ranked: DataFrame) -> DataFrame:
+def rework_revisits(ranked: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per (Id, line, station): times the unit came back after leaving for another station.
 
     An entry is an event whose predecessor is elsewhere (or that has none);
-    the first entry is the first visit, and every later one is a return.  This
-    is a plain aggregation, so a unit with many events is combined map-side.
+    the first entry is the first visit, and every later one is a return.  Only
+    entries are shuffled, by unit and station, so a unit with many events is
+    spread.  They are dealt to ``tasks`` tasks; otherwise the session decides.
     """
     entry = (
         F.col("prev_line").isNull()
         | (F.col("prev_line") != F.col("line"))
         | (F.col("prev_station") != F.col("station"))
     )
-    agg = ranked.groupBy(ID, "line", "station").agg(F.count_if(entry).alias("entries"))
+    entries = ranked.where(entry).select(ID, "line", "station")
+    if tasks:
+        entries = entries.repartition(tasks, ID, "line", "station")
+    agg = entries.groupBy(ID, "line", "station").agg(F.count(F.lit(1)).alias("entries"))
     return agg.where(F.col("entries") > 1).select(
         ID, "line", "station", (F.col("entries") - 1).cast("long").alias("returns")
     )
