@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 MOST = 50_000
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: list[str], most: int = MOST) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], most: int = MOST, tasks: int | None = None) -> DataFrame:
     """Left join of ``rows``, a stored table, to ``table``, which has each combination of ``keys`` once.
 
-    Rows without a match, those with a null key included, get nulls.
+    Rows without a match, those with a null key included, get nulls.  Rows of rare keys are dealt to ``tasks`` tasks; without
+    that number, the session decides.
     """
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     frequent = counts.filter(F.col("_n") > rows.count() / most).drop("_n")
     marked = rows.join(F.broadcast(frequent.withColumn("_frequent", F.lit(True))), keys, "left")
     known = table.join(F.broadcast(frequent), keys, "left_semi")
     often = marked.filter("_frequent").drop("_frequent").join(F.broadcast(known), keys, "left")
-    return often.unionByName(marked.filter("_frequent IS NULL").drop("_frequent").join(table, keys, "left"))
+    rare = marked.filter("_frequent IS NULL").drop("_frequent")
+    if tasks:
+        rare, table = (df.repartition(tasks, *keys) for df in (rare, table))
+    return often.unionByName(rare.join(table, keys, "left"))

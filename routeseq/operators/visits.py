@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.operators.lookup import look_up
-from routeseq.operators.ordering import in_ranges, running_totals, tasks_for, with_previous, with_totals
+from routeseq.operators.ordering import feed_tasks, in_ranges, running_totals, with_previous, with_totals
 from routeseq.sources.paths import stored
 
 ID = "Id"
@@ -26,7 +26,7 @@ def station_visits(events: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK)
     previous station, 0.0 for its first visit.  Repeated events only raise ``events``.
     """
     m = check_minutes_per_tick(minutes_per_tick)
-    tasks = tasks_for(events)
+    tasks = feed_tasks(events)
     stamps = events.select(ID, "tick", "line", "station").repartition(tasks, ID, "tick").groupBy(ID, "tick", "line", "station").agg(F.count(F.lit(1)).alias("n"))
     # The stations at one tick are in order and differ, so only the first can go on with the visit before.
     stop = F.struct("line", "station", "n")
@@ -45,7 +45,8 @@ def station_visits(events: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK)
     )
     starts = (F.col("at") > 0) | (F.col("goes_on") == 0)
     waited = F.when(F.col("at") == 0, F.col("tick") - F.col("previous_tick")).otherwise(0)
-    visits = rows.groupBy(ID, (F.col("before") + F.col("at") + 1 - F.col("goes_on")).cast("int").alias("visit")).agg(
+    rows = rows.withColumn("visit", (F.col("before") + F.col("at") + 1 - F.col("goes_on")).cast("int"))
+    visits = rows.repartition(tasks, ID, "visit").groupBy(ID, "visit").agg(
         F.max("stop.line").alias("line"),
         F.max("stop.station").alias("station"),
         F.min("tick").alias("arrive_tick"),
@@ -84,11 +85,12 @@ def visit_quality(visits: DataFrame, stamps: DataFrame, units: DataFrame, tolera
     ``visits`` is a stored table.  ``stamps`` are the export's events and ``units`` its rows.  A visit has its stamp if the unit has
     one at the same station from ``tolerance`` ticks before arrival to as many after leaving.
     """
+    tasks = feed_tasks(visits)
     # A unit has no more stamps than the export has time columns.
-    at_station = stamps.groupBy(ID, "line", "station").agg(F.collect_set("tick").alias("ticks"))
+    at_station = stamps.repartition(tasks, ID).groupBy(ID, "line", "station").agg(F.collect_set("tick").alias("ticks"))
     entry = F.when(F.col("line").isNotNull(), F.struct(F.struct("line", "station"), "ticks"))
-    known = units.select(ID).distinct().join(at_station, ID, "left").groupBy(ID).agg(F.map_from_entries(F.collect_list(entry)).alias("stamps"))
-    found = look_up(visits, known, [ID])
+    known = units.select(ID).repartition(tasks, ID).distinct().join(at_station, ID, "left").groupBy(ID).agg(F.map_from_entries(F.collect_list(entry)).alias("stamps"))
+    found = look_up(visits, known, [ID], tasks=tasks)
     ticks = F.element_at("stamps", F.struct("line", "station"))
     near = F.exists(ticks, lambda t: t.between(F.col("arrive_tick") - tolerance, F.col("leave_tick") + tolerance))
     unknown = F.col("stamps").isNull()
