@@ -6,7 +6,7 @@ import random
 
 from routeseq.operators.lookup import look_up
 from routeseq.operators import events as ev
-from routeseq.operators import ordering, visits
+from routeseq.operators import analytics, ordering, visits
 from routeseq.operators.measurements import failure_drivers
 from routeseq.operators.ordering import numbered, running_totals, tasks_for
 from routeseq.plans import chains
@@ -36,8 +36,8 @@ def test_running_totals_of_a_large_group(spark):
 def test_lookup_finds_frequent_and_rare_keys(spark):
     rows = [(7, i) for i in range(500)] + [(k, k) for k in range(20)] + [(None, -1), (99, -2)]
     table = spark.createDataFrame([(k, f"name {k}") for k in range(20)], "k int, name string")
-    for most in (3, 50_000):
-        got = look_up(stored(spark.createDataFrame(rows, "k int, i int"), "rows"), table, ["k"], most)
+    for most, tasks in ((3, None), (50_000, None), (3, 4), (50_000, 4)):
+        got = look_up(stored(spark.createDataFrame(rows, "k int, i int"), "rows"), table, ["k"], most, tasks)
         want = [(k, i, f"name {k}" if k is not None and k < 20 else None) for k, i in rows]
         assert sorted(((r.k, r.i, r.name) for r in got.collect()), key=str) == sorted(want, key=str)
 
@@ -58,6 +58,21 @@ def test_ranking_a_feed_has_tasks_of_bounded_size(spark):
     assert _dealt_by_number(ev.rank_events(feed)) >= 1
 
 
+def test_a_feed_is_sent_to_no_more_tasks_than_get_it_unsorted(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "tasks_for", lambda table: 1_000)
+    assert ordering.feed_tasks(spark.range(3)) == max(spark.sparkContext.defaultParallelism, 200)
+
+
+def test_no_shuffle_of_a_ranked_feed_is_left_to_the_session(spark):
+    feed = spark.createDataFrame([(1, 0, 1, 5, 0), (1, 0, 2, 4, 1)], "Id long, line int, station int, tick long, col_ordinal int")
+    ranked = ev.rank_events(feed, 5)
+    assert _dealt_by_number(ranked) >= 2  # by unit and tick, and by unit
+    assert _dealt_by_number(analytics.station_transitions(ranked, tasks=5)) > _dealt_by_number(ranked)
+    assert _dealt_by_number(analytics.rework_revisits(ranked, 5)) > _dealt_by_number(ranked)
+    assert _dealt_by_number(visits.station_visits(feed)) >= 2  # ranges of units, and visits
+    assert _dealt_by_number(ev.first_events(feed, 7, 5)) == 2
+
+
 def test_ranking_an_export_has_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(chains, "UNITS_PER_TASK", 1)
     dates = spark.createDataFrame([(i, 5.0, 4.0) for i in range(300)], "Id long, L0_S1_D1 double, L0_S2_D3 double")
