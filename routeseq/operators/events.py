@@ -35,7 +35,7 @@ from routeseq.functions.ticks import (
     work_shift,
 )
 from routeseq.functions.tokens import DEFAULT_T, check_length, station_token
-from routeseq.operators.ordering import feed_tasks
+from routeseq.operators.ordering import dealt, tasks_for
 
 ID = "Id"
 EVENT_COLUMNS = ["Id", "line", "station", "tick", "col_ordinal"]
@@ -98,8 +98,8 @@ def rank_events(events: DataFrame, tasks: int | None = None) -> DataFrame:
     Output: ``Id, line, station, tick, col_ordinal, rank`` and the predecessor's
     ``prev_tick, prev_line, prev_station`` (NULL at rank 1).
     """
-    tasks = tasks or feed_tasks(events)
-    ev = events.select(*EVENT_COLUMNS).repartition(tasks, ID, "tick")
+    tasks = tasks or tasks_for(events)
+    ev = dealt(events.select(*EVENT_COLUMNS), tasks, ID, "tick")
     # Identical rows collapse into one key carrying its multiplicity.
     keys = ev.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
 

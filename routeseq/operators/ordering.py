@@ -20,6 +20,8 @@ UNITS_PER_TASK = 5_000
 #: To more tasks than this, Spark sorts in memory all that a task sends, which may be 128 MB of compressed file.
 #: It is the default of ``spark.shuffle.sort.bypassMergeThreshold``.
 SENT_UNSORTED = 200
+#: Into how many parts a table is cut for the first of two steps; enough for tasks of about the same size.
+_PARTS = 20_000
 #: ``monotonically_increasing_id`` counts a task's rows in its lower bits.
 _TASK_BITS = 33
 
@@ -37,6 +39,19 @@ def feed_tasks(feed: DataFrame) -> int:
     return max(feed.sparkSession.sparkContext.defaultParallelism, min(tasks_for(feed), SENT_UNSORTED))
 
 
+def dealt(table: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """``table``, as it comes from files, dealt by ``keys`` to ``tasks`` tasks, however many rows a file holds.
+
+    More than ``SENT_UNSORTED`` tasks get their rows in two steps: what reads the files deals them to so few tasks that it
+    sorts nothing, and each of those then sorts only its own share.
+    """
+    if tasks > SENT_UNSORTED:
+        # Two steps by the same columns would be planned as one; the column dropped in between keeps them apart.
+        part = F.pmod(F.xxhash64(*keys), F.lit(_PARTS))
+        table = table.withColumn("_part", part).repartition(SENT_UNSORTED, "_part").drop("_part")
+    return table.repartition(tasks, *keys)
+
+
 def in_ranges(df: DataFrame, keys: list[str], tasks: int | None = None) -> DataFrame:
     """``df`` stored in ranges of ``keys``, with each row's range and place in it as ``_range`` and ``_place``.
 
