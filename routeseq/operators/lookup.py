@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routeseq.operators.ordering import dealt
+
 #: At most so many keys are broadcast; every other key holds at most this share of the rows.
 MOST = 50_000
 
@@ -27,5 +29,5 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], most: int = MOST
     often = marked.filter("_frequent").drop("_frequent").join(F.broadcast(known), keys, "left")
     rare = marked.filter("_frequent IS NULL").drop("_frequent")
     if tasks:
-        rare, table = (df.repartition(tasks, *keys) for df in (rare, table))
+        rare, table = dealt(rare, tasks, *keys), table.repartition(tasks, *keys)
     return often.unionByName(rare.join(table, keys, "left"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routeseq.functions.ticks import MINUTES_PER_TICK, check_minutes_per_tick
 from routeseq.operators.lookup import look_up
-from routeseq.operators.ordering import feed_tasks, in_ranges, running_totals, with_previous, with_totals
+from routeseq.operators.ordering import UNITS_PER_TASK, dealt, in_ranges, running_totals, tasks_for, with_previous, with_totals
 from routeseq.sources.paths import stored
 
 ID = "Id"
@@ -26,14 +26,14 @@ def station_visits(events: DataFrame, minutes_per_tick: int = MINUTES_PER_TICK)
     previous station, 0.0 for its first visit.  Repeated events only raise ``events``.
     """
     m = check_minutes_per_tick(minutes_per_tick)
-    tasks = feed_tasks(events)
-    stamps = events.select(ID, "tick", "line", "station").repartition(tasks, ID, "tick").groupBy(ID, "tick", "line", "station").agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks_for(events)
+    stamps = dealt(events.select(ID, "tick", "line", "station"), tasks, ID, "tick").groupBy(ID, "tick", "line", "station").agg(F.count(F.lit(1)).alias("n"))
     # The stations at one tick are in order and differ, so only the first can go on with the visit before.
     stop = F.struct("line", "station", "n")
     moments = stamps.groupBy(ID, "tick").agg(F.array_sort(F.collect_list(stop)).alias("stops"))
     last = F.element_at("stops", -1)
     moments = moments.withColumns({"last": F.struct(last["line"].alias("line"), last["station"].alias("station")), "size": F.size("stops")})
-    moments = in_ranges(moments, [ID, "tick"], tasks).repartition(tasks, ID, "_range")
+    moments = dealt(in_ranges(moments, [ID, "tick"], tasks), tasks, ID, "_range")
     moments = with_previous(moments, [ID], ["tick", "last"])
     first = F.element_at("stops", 1)
     goes_on = (F.col("previous.last.line") == first["line"]) & (F.col("previous.last.station") == first["station"])
@@ -85,9 +85,9 @@ def visit_quality(visits: DataFrame, stamps: DataFrame, units: DataFrame, tolera
     ``visits`` is a stored table.  ``stamps`` are the export's events and ``units`` its rows.  A visit has its stamp if the unit has
     one at the same station from ``tolerance`` ticks before arrival to as many after leaving.
     """
-    tasks = feed_tasks(visits)
-    # A unit has no more stamps than the export has time columns.
-    at_station = stamps.repartition(tasks, ID).groupBy(ID, "line", "station").agg(F.collect_set("tick").alias("ticks"))
+    # A unit has no more stamps than the export has time columns, but often several for each visit.
+    tasks = max(tasks_for(visits), tasks_for(units, UNITS_PER_TASK))
+    at_station = dealt(stamps, tasks, ID).groupBy(ID, "line", "station").agg(F.collect_set("tick").alias("ticks"))
     entry = F.when(F.col("line").isNotNull(), F.struct(F.struct("line", "station"), "ticks"))
     known = units.select(ID).repartition(tasks, ID).distinct().join(at_station, ID, "left").groupBy(ID).agg(F.map_from_entries(F.collect_list(entry)).alias("stamps"))
     found = look_up(visits, known, [ID], tasks=tasks)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from routeseq.operators import events as ev
-from routeseq.operators import ordering
+from routeseq.operators import ordering, visits
+from routeseq.sources.paths import stored
 from tests.test_ranking import brute_force, made_up_feed
 
 
@@ -26,3 +28,13 @@ def test_a_large_feed_is_ranked_after_two_steps(spark, two_steps):
     assert _dealt_to(ranked, 3) and _dealt_to(ranked, 5)
     cols = ev.EVENT_COLUMNS + ["rank", "prev_tick", "prev_line", "prev_station"]
     assert sorted(tuple(r) for r in ranked.select(*cols).collect()) == brute_force(rows)
+
+
+def test_stamps_of_visits_are_dealt_by_their_units(spark, monkeypatch):
+    monkeypatch.setattr(visits, "UNITS_PER_TASK", 10)
+    units = spark.range(1_000).withColumnRenamed("id", "Id")
+    stamps = units.select("Id", F.lit(0).alias("line"), F.lit(1).alias("station"), F.lit(5).alias("tick"))
+    found = stored(units.limit(7).selectExpr("Id", "0 AS line", "1 AS station", "5L AS arrive_tick", "5L AS leave_tick"), "visits")
+    quality = visits.visit_quality(found, stamps, units)
+    assert _dealt_to(quality, 100)
+    assert [tuple(r) for r in quality.collect()] == [(0, 1, 7, 0, 0, 0.0)]
