@@ -19,7 +19,7 @@ from routeseq.operators import analytics as an
 from routeseq.operators import events as ev
 from routeseq.operators import sequences as sq
 from routeseq.operators import wide
-from routeseq.operators.ordering import feed_tasks
+from routeseq.operators.ordering import tasks_for
 from routeseq.plans.wide_tables import DATE_EVENTS_CTE
 from routeseq.sources.paths import fresh_dir
 from routeseq.sources.readers import read_table
@@ -133,14 +133,14 @@ def busiest_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between consecutive stations of the feed, with units and mean wait."""
     usable = filter_rows(spark, data_dir)
-    tasks = feed_tasks(usable)
+    tasks = tasks_for(usable)
     return an.station_transitions(ev.rank_events(usable, tasks), tasks=tasks)
 
 
 def rework_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units that come back to a station after leaving it, with the number of returns."""
     usable = filter_rows(spark, data_dir)
-    tasks = feed_tasks(usable)
+    tasks = tasks_for(usable)
     return an.rework_revisits(ev.rank_events(usable, tasks), tasks)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from routeseq.operators import events as ev
 from routeseq.operators import ordering, visits
+from routeseq.plans import feed_tables
 from routeseq.sources.paths import stored
+from tests.conftest import data_dir
 from tests.test_ranking import brute_force, made_up_feed
 
 
@@ -30,6 +32,12 @@ def test_a_large_feed_is_ranked_after_two_steps(spark, two_steps):
     assert sorted(tuple(r) for r in ranked.select(*cols).collect()) == brute_force(rows)
 
 
+def test_returns_to_a_station_are_counted_after_two_steps(spark, two_steps, monkeypatch):
+    monkeypatch.setattr(feed_tables, "tasks_for", lambda table: 5)
+    returns = feed_tables.rework_revisits(spark, data_dir("sf0.001"))
+    assert _dealt_to(returns, 3) and _dealt_to(returns, 5)
+
+
 def test_stamps_of_visits_are_dealt_by_their_units(spark, monkeypatch):
     monkeypatch.setattr(visits, "UNITS_PER_TASK", 10)
     units = spark.range(1_000).withColumnRenamed("id", "Id")
