@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from routeseq.operators import events as ev
-from routeseq.operators import ordering, visits
+from routeseq.operators import analytics, ordering, visits
 from routeseq.plans import feed_tables
 from routeseq.sources.paths import stored
 from tests.conftest import data_dir
@@ -38,6 +38,14 @@ def test_returns_to_a_station_are_counted_after_two_steps(spark, two_steps, monk
     assert _dealt_to(returns, 3) and _dealt_to(returns, 5)
 
 
+def test_flows_between_stations_are_counted_after_two_steps(spark, two_steps, monkeypatch):
+    monkeypatch.setattr(ev, "tasks_for", lambda table: 5)
+    rows = made_up_feed(9, 300)
+    flows = analytics.station_flows(ev.rank_events(spark.createDataFrame(pd.DataFrame(rows, columns=ev.EVENT_COLUMNS))))
+    assert _dealt_to(flows, 3) and _dealt_to(flows, 5)
+    assert flows.agg(F.sum("n")).first()[0] == len(rows)
+
+
 def test_stamps_of_visits_are_dealt_by_their_units(spark, monkeypatch):
     monkeypatch.setattr(visits, "UNITS_PER_TASK", 10)
     units = spark.range(1_000).withColumnRenamed("id", "Id")
