@@ -22,7 +22,7 @@ from routeseq.functions.sql import quote
 from routeseq.operators import wide
 from routeseq.plans import jobs
 from routeseq.sources import readers
-from routeseq.sources.writers import LAKE_KEYS
+from routeseq.sources.writers import LAKE_KEYS, by_folder
 
 ID = "Id"
 _LOG = "merge int, step string"
@@ -63,7 +63,7 @@ def _replace_partitions(spark: SparkSession, table_path: str, merge: int, compre
     """Put the stored content of a merge in the place of the partitions it touches; doing so again changes nothing."""
     staged = f"{_notes(table_path)}/{merge}"
     content = spark.read.parquet(f"{staged}/rows")
-    replaced = content.hint("rebalance", *LAKE_KEYS).write.partitionBy(*LAKE_KEYS).mode("overwrite")
+    replaced = by_folder(content).write.partitionBy(*LAKE_KEYS).mode("overwrite")
     replaced.option("partitionOverwriteMode", "dynamic").option("compression", compression).parquet(table_path)
     # A partition that all its units have left gets no new files by that.
     for keys in _partitions(spark.read.parquet(f"{staged}/touched")) - _partitions(content):

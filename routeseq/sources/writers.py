@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from routeseq.functions.names import DATE_PATTERN, batches, date_columns
+from routeseq.operators.ordering import tasks_for
 from routeseq.operators.wide import melt_columns
 
 ID = "Id"
 LAKE_KEYS = ["line_key", "station_last"]
+#: Wide rows that one task sorts and writes: some 100 MB in memory with 240 columns.
+ROWS_PER_FILE = 50_000
 
 METRICS_SCHEMA = StructType(
     [
@@ -27,18 +30,25 @@ METRICS_SCHEMA = StructType(
 )
 
 
+def by_folder(df: DataFrame, keys: list[str] = LAKE_KEYS) -> DataFrame:
+    """``df`` in tasks of about ``ROWS_PER_FILE`` rows, each with neighbouring values of the partition ``keys``.
+
+    A route that most units take is cut between units, so that no task grows with it; small ones share a task.
+    """
+    return df.repartitionByRange(tasks_for(df, ROWS_PER_FILE), *keys, ID)
+
+
 def write_lake(
     df: DataFrame, path: str, fmt: str = "parquet", compression: str = "zstd", keys: list[str] = LAKE_KEYS
 ) -> None:
     """Overwrite a keyed table, one folder per partition-key combination.
 
-    Rows are rebalanced on the keys first, so each partition folder gets a few
-    evenly sized files instead of one file per task; a large partition is
-    split by adaptive execution rather than landing on one task.  NULL keys go
-    to the default partition.
+    Rows are put in the order of the keys first, so each partition folder gets
+    a few files instead of one file per task, and a large partition is written
+    by several tasks (:func:`by_folder`).  NULL keys go to the default partition.
     """
     (
-        df.hint("rebalance", *keys)
+        by_folder(df, keys)
         .write.partitionBy(*keys)
         .format(fmt)
         .option("compression", compression)

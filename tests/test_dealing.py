@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from routeseq.operators import events as ev
 from routeseq.operators import analytics, ordering, visits
-from routeseq.plans import feed_tables
+from routeseq.plans import feed_tables, merge
+from routeseq.sources import writers
 from routeseq.sources.paths import stored
 from tests.conftest import data_dir
 from tests.test_ranking import brute_force, made_up_feed
@@ -54,3 +55,17 @@ def test_stamps_of_visits_are_dealt_by_their_units(spark, monkeypatch):
     quality = visits.visit_quality(found, stamps, units)
     assert _dealt_to(quality, 100)
     assert [tuple(r) for r in quality.collect()] == [(0, 1, 7, 0, 0, 0.0)]
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(writers, "ROWS_PER_FILE", 100)
+    rows = spark.range(5_000).selectExpr("id AS Id", "1.0D AS v", "IF(id < 4900, 1, 2) AS line_key", "7 AS station_last")
+
+    def most_rows_of_a_file() -> int:
+        return spark.read.parquet(f"{scratch}/table").groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+    writers.write_lake(rows, f"{scratch}/table")
+    assert most_rows_of_a_file() < 500
+    merge.merge_rows(spark, f"{scratch}/table", rows.filter("Id % 2 = 0"))
+    assert most_rows_of_a_file() < 500
+    assert spark.read.parquet(f"{scratch}/table").count() == 5_000
